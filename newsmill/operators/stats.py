@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsmill.functions.joins import lookup_join
+from newsmill.functions.joins import fits_broadcast
 
 
 def date_histogram(clean: DataFrame, bins: int = 150) -> DataFrame:
@@ -59,10 +59,12 @@ def spearman(df: DataFrame, variables: Sequence[tuple[str, Column]]) -> DataFram
     ranks = counts.select(
         "var", "value", (F.coalesce(F.sum("cnt").over(before), F.lit(0)) + (F.col("cnt") + 1) / 2.0).alias("rank")
     )
+    ranks = ranks.persist()
+    small = fits_broadcast(ranks)
     ranked = wide
     for i in range(len(names)):
         table = ranks.where(F.col("var") == i).select(F.col("value").alias(f"_v{i}"), F.col("rank").alias(f"_k{i}"))
-        ranked = lookup_join(ranked, table, f"_v{i}", "left")
+        ranked = ranked.join(F.broadcast(table) if small else table, f"_v{i}", "left")
     aggs = []
     for i in range(len(names)):
         aggs += [F.min(f"_k{i}").alias(f"_lo{i}"), F.max(f"_k{i}").alias(f"_hi{i}")]
