@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import patterns as PT
+from newsmill.operators.set_counts import count_sweep
 from newsmill.operators.clean import with_article_ids
 from newsmill.operators.words import add_tokens
 from newsmill.plans import inputs
@@ -108,6 +109,18 @@ def support_sweep(spark: SparkSession, tables_dir: str, lowest: int = 5, highest
     return PT.support_sweep(m.sets, m.rules, m.n, range(lowest, highest + 1, step))
 
 
+def minsup_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact numbers of frequent word sets and rules at supports 5%, 10%, ..., 90%.
+
+    At the lowest supports the sets run into billions, so they are counted
+    without being listed (see ``operators.set_counts``); the row at 25%
+    agrees with ``rule_count``.
+    """
+    baskets = basket_table(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    n = baskets.count()
+    return count_sweep(baskets, n, range(5, 95, 5), MIN_CONFIDENCE)
+
+
 # Reference SQL (DuckDB) of the results above, used by the tests.
 
 _BASKETS = """

@@ -91,3 +91,52 @@ def test_rule_count_laws(spark, sf01):
     assert row["rules"] == P.assoc_rules(spark, sf01).count()
     cons = P.rule_consequent_counts(spark, sf01).collect()
     assert sum(r["rules"] for r in cons) == row["rules"]
+
+
+def brute_counts(baskets, m):
+    """Frequent sets and rules (confidence >= 0.6) by full enumeration."""
+    sets = brute_sets(baskets, m)
+    rules = 0
+    for x, fx in sets.items():
+        for y in x if len(x) >= 2 else ():
+            if fx * 5 >= sets[tuple(w for w in x if w != y)] * 3:
+                rules += 1
+    return len(sets), rules
+
+
+def test_count_sweep_matches_brute_force(spark):
+    import random
+
+    from newsmill.operators.set_counts import count_sweep
+
+    rng = random.Random(7)
+    for trial in range(6):
+        # Made-up baskets for the test: repeats, empty baskets and, in odd
+        # trials, a word held by every basket.
+        vocab = [chr(97 + i) for i in range(rng.randint(2, 8))]
+        rows = [sorted(rng.sample(vocab, rng.randint(0, len(vocab)))) for _ in range(rng.randint(3, 14))]
+        rows += [rows[0]] * rng.randint(0, 3)
+        if trial % 2:
+            rows = [sorted(set(r) | {"z"}) for r in rows]
+        df = spark.createDataFrame([(i, 1, r) for i, r in enumerate(rows)], "id bigint, copy int, items array<string>")
+        got = {r["p"]: r for r in count_sweep(df, len(rows), range(5, 95, 5)).collect()}
+        assert sorted(got) == list(range(5, 95, 5))
+        for p, r in got.items():
+            m = PT.min_count(p, len(rows))
+            assert r["min_count"] == m
+            assert (r["itemsets"], r["rules"]) == brute_counts(rows, m), (trial, p)
+
+
+def test_minsup_sweep_laws(spark, sf01):
+    sweep = P.minsup_sweep(spark, sf01).orderBy("p").collect()
+    assert [r["p"] for r in sweep] == list(range(5, 95, 5))
+    for lo, hi in zip(sweep, sweep[1:]):
+        assert lo["itemsets"] >= hi["itemsets"] and lo["rules"] >= hi["rules"]
+    at25 = next(r for r in sweep if r["p"] == 25)
+    count = P.rule_count(spark, sf01).first()
+    assert (at25["itemsets"], at25["rules"]) == (count["itemsets"], count["rules"])
+    # Above 25% the sets can still be listed: the counts agree with mining.
+    listed = {r["p"]: r for r in P.support_sweep(spark, sf01, lowest=25).collect()}
+    for r in sweep:
+        if r["p"] >= 25:
+            assert (r["itemsets"], r["rules"]) == (listed[r["p"]]["itemsets"], listed[r["p"]]["rules"]), r["p"]
