@@ -27,6 +27,7 @@ import sys
 from fractions import Fraction
 
 import pandas as pd
+from pyspark import StorageLevel, cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +38,10 @@ from newsmill.operators.patterns import min_count
 COUNT_SCHEMA = "p int, itemsets bigint, rules bigint"
 _INT64_MAX = 2**63 - 1
 
+# The per-group search is shipped to Python workers with its code, so the
+# workers need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _ceil_frac(s: int, num: int, den: int) -> int:
     return -((-num * s) // den)
@@ -124,13 +129,19 @@ def count_sweep(baskets: DataFrame, n: int, percents, min_confidence: float = 0.
     lowest = min(t for _, t in grid)
 
     words = baskets.select("id", "copy", F.explode("items").alias("word"))
-    support = words.groupBy("word").agg(F.count(F.lit(1)).alias("supp")).where(F.col("supp") >= lowest)
+    # One pass over the baskets gives the support of every frequent word;
+    # the small result is kept for the several uses below.
+    support = (
+        words.groupBy("word").agg(F.count(F.lit(1)).alias("supp")).where(F.col("supp") >= lowest)
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     # Words in every basket are in every set's closure: they double every
     # count and are taken out of the search.
     everywhere = support.where(F.col("supp") == n).count()
     ordered = global_rank(support.where(F.col("supp") < n), [F.asc("supp"), F.asc("word")], "w").select(
         "word", F.col("w").cast("int").alias("w"), "supp"
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    roots = ordered.count()
 
     # Root level: the sets made only of words in every basket, and rules
     # among them and towards other words with enough support.
@@ -151,7 +162,12 @@ def count_sweep(baskets: DataFrame, n: int, percents, min_confidence: float = 0.
 
     numbered = lookup_join(words, ordered.select("word", "w"), "word")
     per_basket = numbered.groupBy("id", "copy").agg(F.array_sort(F.collect_list("w")).alias("items"))
-    groups = per_basket.select(F.explode("items").alias("root"), "items")
+    # The groups are few and small in bytes but costly to search, so they
+    # are spread over a fixed number of tasks that adaptive execution keeps
+    # (it would merge small partitions by size into one task); the grouping
+    # reuses this partitioning without another shuffle.
+    tasks = max(1, min(roots, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    groups = per_basket.select(F.explode("items").alias("root"), "items").repartition(tasks, "root")
     counted = groups.groupBy("root").applyInPandas(_group_counter(grid, everywhere, num, den), COUNT_SCHEMA)
 
     totals = counted.unionByName(root_df).groupBy("p").agg(
