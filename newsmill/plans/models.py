@@ -7,8 +7,11 @@ rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import top_rank
@@ -239,11 +242,23 @@ def fold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _fit_concurrently(spark: SparkSession, fits: dict) -> dict:
+    """Run independent fits (name -> no-argument callable) as concurrent Spark jobs.
+
+    Each fit is a chain of small jobs; running them side by side keeps the
+    cluster busy between one fit's stages, as MLlib's own cross-validation
+    does. Seeds are fixed, so the results equal those of sequential fits.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
+        futures = {k: pool.submit(inheritable_thread_target(spark)(f)) for k, f in fits.items()}
+        return {k: fut.result() for k, fut in futures.items()}
+
+
 def _fit_models(av: ArticleVectors, feature_set: str, models=C.MODEL_NAMES):
     data = av.with_features(feature_set)
     train = data.where(F.col("part") == "train")
     test = data.where(F.col("part") == "test")
-    fitted = {m: C.estimator(m).fit(train) for m in models}
+    fitted = _fit_concurrently(data.sparkSession, {m: (lambda m=m: C.estimator(m).fit(train)) for m in models})
     return fitted, test
 
 
@@ -295,10 +310,12 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _feature_set_predictions(av: ArticleVectors) -> DataFrame:
+    sets = ("title_subject_date", "title", "text", "subject", "date", "full")
+    fitted = _fit_concurrently(av.table.sparkSession, {fs: (lambda fs=fs: _fit_models(av, fs, ("linear_svm",))) for fs in sets})
     preds = None
-    for fs in ("title_subject_date", "title", "text", "subject", "date", "full"):
-        fitted, test = _fit_models(av, fs, ("linear_svm",))
-        part = C.predictions(fitted["linear_svm"], "linear_svm", test).select(F.lit(fs).alias("feature_set"), "*")
+    for fs in sets:
+        models, test = fitted[fs]
+        part = C.predictions(models["linear_svm"], "linear_svm", test).select(F.lit(fs).alias("feature_set"), "*")
         preds = part if preds is None else preds.unionByName(part)
     return preds
 
