@@ -34,6 +34,8 @@ LDA_K = 30
 LDA_ITERATIONS = 100
 LDA_SWEEP_KS = range(2, 6)
 LDA_SWEEP_ITERATIONS = 10
+# Independent fits of one job run as at most this many concurrent Spark jobs.
+FIT_PARALLELISM = 8
 
 
 def _vectors(spark: SparkSession, tables_dir: str) -> ArticleVectors:
@@ -80,14 +82,16 @@ def _cluster_top_words(av: ArticleVectors, assigned: DataFrame) -> DataFrame:
 
 def _sweep(spark: SparkSession, tables_dir: str, fit, summary) -> list[tuple]:
     av = _vectors(spark, tables_dir)
-    rows = []
-    for k in SWEEP_KS:
+
+    def score(k):
         assigned = fit(av.table, k).persist()
-        sil = K.silhouette(assigned, "text_vec")
-        rows.append((k, sil, *summary(assigned)))
+        row = (k, K.silhouette(assigned, "text_vec"), *summary(assigned))
         assigned.unpersist()
+        return row
+
+    rows = _fit_concurrently(spark, {k: (lambda k=k: score(k)) for k in SWEEP_KS})
     av.release()
-    return rows
+    return [rows[k] for k in SWEEP_KS]
 
 
 def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -249,7 +253,7 @@ def _fit_concurrently(spark: SparkSession, fits: dict) -> dict:
     cluster busy between one fit's stages, as MLlib's own cross-validation
     does. Seeds are fixed, so the results equal those of sequential fits.
     """
-    with ThreadPoolExecutor(max_workers=max(1, len(fits))) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(len(fits), FIT_PARALLELISM))) as pool:
         futures = {k: pool.submit(inheritable_thread_target(spark)(f)) for k, f in fits.items()}
         return {k: fut.result() for k, fut in futures.items()}
 
