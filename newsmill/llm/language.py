@@ -19,7 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.llm.words import hash_sample, held_out, read_table
@@ -138,33 +138,44 @@ def language_mixture(text: str | None, model: LanguageModel) -> Mixture:
     return Mixture([model.languages[chosen[i]] for i in order], shares[order].tolist())
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: ``doc_id``, ``lang_pred``, ``score`` and all ``languages`` with their ``shares``.
+def language_of(text: Column, model: LanguageModel, spark: SparkSession) -> Column:
+    """Struct column ``lang_pred, score, languages, shares``.
 
     ``lang_pred`` is the language with the largest share, ``score`` that share.
     A null text or one without a letter is ``und`` with score 0, as is every
-    text if the model has learned no language. Repeated rows are each
-    predicted; other columns are ignored.
+    text if the model has learned no language.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
+    shared = spark.sparkContext.broadcast(tuple(model))
 
-    def predict(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    @F.pandas_udf("lang_pred string, score double, languages array<string>, shares array<double>")
+    def predict(texts: pd.Series) -> pd.DataFrame:
         fitted = LanguageModel(*shared.value)
-        for batch in batches:
-            found = [language_mixture(text, fitted) for text in batch["text"]]
-            yield pd.DataFrame(
-                {
-                    "doc_id": batch["doc_id"],
-                    "lang_pred": [m.languages[0] if m.languages else UNKNOWN for m in found],
-                    "score": [min(1.0, m.shares[0]) if m.shares else 0.0 for m in found],
-                    "languages": [m.languages for m in found],
-                    "shares": [m.shares for m in found],
-                }
-            )
-
-    rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(predict, f"doc_id {kind}, lang_pred string, score double, languages array<string>, shares array<double>")
+        found = [language_mixture(text, fitted) for text in texts]
+        return pd.DataFrame(
+            {
+                "lang_pred": [m.languages[0] if m.languages else UNKNOWN for m in found],
+                "score": [min(1.0, m.shares[0]) if m.shares else 0.0 for m in found],
+                "languages": [m.languages for m in found],
+                "shares": [m.shares for m in found],
+            }
+        )
+
+    return predict(text)
+
+
+def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """One row per input row: ``doc_id`` and the fields of :func:`language_of`.
+
+    Repeated rows are each predicted; other columns are ignored.
+    """
+    found = language_of(F.col(text_col), model, docs.sparkSession)
+    return docs.select(F.col(id_col).alias("doc_id"), found.alias("found")).select("doc_id", "found.*")
+
+
+def drop_unclear_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", least: float = 0.5) -> DataFrame:
+    """The input table without texts that have no letter or in which no language has the share ``least``."""
+    found = language_of(F.col(text_col), model, docs.sparkSession)
+    return docs.where((found["lang_pred"] != UNKNOWN) & (found["score"] >= least))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -117,6 +117,17 @@ def mix_copies(
     )
 
 
+def mixed_rows(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+    """The mix itself: the input table with each row as often as :func:`mix_copies` says.
+
+    Rows that repeat an id, or have none, are taken as often as the one of them with the most copies.
+    """
+    copies = mix_copies(docs, id_col=id_col, **options).where("copies > 0")
+    copies = copies.groupBy(F.col("doc_id").alias("_mix_id")).agg(F.max("copies").cast("int").alias("_mix_copies"))
+    joined = docs.join(copies, F.col(id_col).eqNullSafe(F.col("_mix_id")))
+    return joined.withColumn("_mix_copy", F.explode(F.array_repeat(F.lit(0), F.col("_mix_copies")))).select(docs.columns)
+
+
 def mix_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mix of all documents: 150 % of all words, sources weighing 3, 1, 2 in turn, none above twice its size."""
     mixed = mix_copies(read_table(spark, tables_dir, "documents"))

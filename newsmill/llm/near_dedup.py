@@ -127,6 +127,22 @@ def near_duplicate_groups(
     )
 
 
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **limits: int) -> DataFrame:
+    """The input table with one document of each group: the one with the smallest id.
+
+    Of rows that repeat an id one stays. Rows without an id can't be named and all stay.
+    ``limits`` are ``shingle_words`` and ``max_distance`` of :func:`near_duplicate_groups`.
+    """
+    groups = near_duplicate_groups(docs, id_col, text_col, **limits).select(F.col("doc_id").alias(id_col), "component_id")
+    dropped = groups.where(F.col(id_col) != F.col("component_id")).select(id_col).distinct()
+    kept = docs.join(dropped, id_col, "left_anti").select(docs.columns)
+    repeated = checkpointed(groups.where(F.col(id_col).isNotNull()).groupBy(id_col).count().where("count > 1").select(id_col))
+    if repeated.isEmpty():
+        return kept
+    once = kept.join(repeated, id_col, "left_semi").select(docs.columns).dropDuplicates([id_col])
+    return kept.join(repeated, id_col, "left_anti").select(docs.columns).unionByName(once)
+
+
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: four-word shingles, at most four differing bits."""
     return near_duplicate_groups(read_table(spark, tables_dir, "documents"))
