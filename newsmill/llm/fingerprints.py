@@ -15,52 +15,31 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.llm.words import WordHashes, scramble
+
 BITS = 128
 DIGITS = BITS // 4
-KEPT_WORDS = 300_000
 # Terms whose bits are unpacked at once, so that memory does not follow the length of a text.
 VOTE_BLOCK = 1 << 14
-MIX = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
-
-
-class _WordHashes:
-    """XXH64 of words, remembered for frequent ones."""
-
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        if len(known) > KEPT_WORDS:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh64_intdigest(word)
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-
-
-def _scramble(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(32))) * MIX[0]
-    return (x ^ (x >> np.uint64(29))) * MIX[1]
+SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def fingerprint(text: str | None, hashes: _WordHashes) -> str:
+def fingerprint(text: str | None, hashes: WordHashes) -> str:
     """Fingerprint of a text as hex digits; all zero without words."""
     words = text.encode("utf-8", "replace").lower().split() if text else []
     if not words:
         return "0" * DIGITS
     single = hashes.of(words)
     before = np.concatenate([np.zeros(1, np.uint64), single[:-1]])
-    terms, counts = np.unique(_scramble(single + _scramble(before)), return_counts=True)
+    terms, counts = np.unique(scramble(single + scramble(before)), return_counts=True)
     weights = (1 + np.log(counts)).astype(np.float32)
     votes = np.zeros(BITS)
     for at in range(0, len(terms), VOTE_BLOCK):
         some = terms[at : at + VOTE_BLOCK]
-        bits = np.stack([_scramble(some ^ MIX[0]), _scramble(some ^ MIX[1])], axis=1).view(np.uint8)
+        bits = np.stack([scramble(some ^ SEEDS[0]), scramble(some ^ SEEDS[1])], axis=1).view(np.uint8)
         weight = weights[at : at + VOTE_BLOCK]
         votes += 2 * (weight @ np.unpackbits(bits, axis=1).astype(np.float32)) - weight.sum()
     return np.packbits(votes > 0).tobytes().hex()
@@ -71,7 +50,7 @@ def document_fingerprint(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def of(texts: pd.Series) -> pd.Series:
-        hashes = _WordHashes()
+        hashes = WordHashes()
         return pd.Series([fingerprint(text, hashes) for text in texts], dtype=object)
 
     return of(text)

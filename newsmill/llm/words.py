@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
-
+import numpy as np
+import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,28 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").split() if text else []
 
 
-def sha256_hex(data: bytes) -> str:
-    return hashlib.sha256(data).hexdigest()
+class WordHashes:
+    """XXH64 of words, remembered for up to ``KEPT`` of them."""
+
+    KEPT = 300_000
+
+    def __init__(self) -> None:
+        self.known: dict[bytes, int] = {}
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        known = self.known
+        if len(known) > self.KEPT:
+            known.clear()
+        for word in words:
+            if word not in known:
+                known[word] = xxhash.xxh64_intdigest(word)
+        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+
+
+def scramble(x: np.ndarray) -> np.ndarray:
+    """Spread the bits of 64-bit numbers; different numbers stay different."""
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15)
+    return (x ^ (x >> np.uint64(29))) * np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def held_out(doc_id: Column) -> Column:
