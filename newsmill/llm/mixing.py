@@ -87,15 +87,17 @@ def mix_copies(
     key = F.concat(F.when(F.col("source").isNull(), "n").otherwise("s"), F.coalesce("source", F.lit("")))
     targets = checkpointed(targets.withColumn("_key", key).drop("source"))
 
-    chance = F.least(F.lit(0.999), F.greatest(F.lit(1e-6), F.col("rest") / F.col("source_size")))
+    typical = F.coalesce(F.least(F.lit(0.999), F.greatest(F.lit(1e-6), F.col("rest") / F.col("source_size"))), F.lit(0.5))
     mean = F.col("source_size") / F.col("_docs")
-    chance = F.coalesce(chance * F.least(F.lit(1.0), F.lit(LONG) * mean / F.greatest(F.col("size"), F.lit(1))), F.lit(0.5))
+    chance = F.coalesce(typical * F.least(F.lit(1.0), F.lit(LONG) * mean / F.greatest(F.col("size"), F.lit(1))), F.lit(0.5))
     random = (F.shiftrightunsigned(F.xxhash64("doc_id", F.lit("mix")), 11) + 0.5) / F.lit(float(1 << 53))
     odds = (random / (1 - random)) / (chance / (1 - chance))
+    # On this scale the ranks of documents of usual length are spread evenly over the bins, whatever their chance.
+    even = F.col("_odds") * typical / (1 - typical)
     ranked = (
         lookup_join(rows.withColumn("_key", key), targets, "_key", limit=MANY_SOURCES)
         .withColumn("_odds", odds)
-        .withColumn("_bin", F.floor(F.col("_odds") / (1 + F.col("_odds")) * BINS))
+        .withColumn("_bin", F.floor(even / (1 + even) * BINS))
     )
 
     bins = ranked.groupBy("_key", "_bin", "rest").agg(F.sum("size").alias("_words"))
