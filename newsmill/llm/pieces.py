@@ -35,7 +35,7 @@ UNKNOWN_PENALTY = 10.0
 # A word is a run of blanks with what follows up to the next blank; no piece crosses such a border.
 WORD = re.compile(" *[^ ]+| +")
 # Characters encoded together and cells of one search, which bound a worker's memory; words kept between batches.
-BATCH_CHARS, SEARCH_CELLS, KEPT_WORDS = 1 << 21, 1 << 21, 300_000
+BATCH_CHARS, SEARCH_CELLS, KEPT_WORDS = 1 << 20, 1 << 19, 250_000
 FILTER_SHIFT = np.uint64(42)
 # Words up to this length are searched in groups of equal length, longer ones in one group.
 EQUAL_LENGTH = 48
