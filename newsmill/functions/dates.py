@@ -20,7 +20,13 @@ MONTH_NAMES = (
     "July", "August", "September", "October", "November", "December",
 )
 
-WHOLE_NUMBER = "^[0-9]+$"
+WHOLE_NUMBER = r"^[0-9]+\z"
+
+
+def utc_day(moment: Column | str) -> Column:
+    """UTC calendar day of a timestamp, whatever the session's time zone."""
+    moment = F.col(moment) if isinstance(moment, str) else moment
+    return F.date_from_unix_date(F.floor(F.unix_micros(moment) / F.lit(86_400_000_000)).cast("int"))
 
 
 def _month_lookup() -> Column:

@@ -4,7 +4,8 @@
 ``global_rank`` instead range-partitions the table on the order keys, sorts
 inside each range, numbers rows locally and adds the row count of all earlier
 ranges, which comes from a table with one row per range and is broadcast.
-Both uses of the ranged data share one exchange, so the ranges agree.
+The ranged data is persisted, so that both uses see the same ranges: Spark
+finds range limits by sampling and would choose others for a second plan.
 
 ``top_rank`` is the cheap form for a small k: a row-number filter, which
 Spark plans as a per-partition top-k before a single small merge.
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,6 +39,7 @@ def global_rank(
     """
     n = _partitions(df, partitions)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
     tagged = ranged.withColumn("_range", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )

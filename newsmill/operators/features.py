@@ -3,9 +3,9 @@
 Everything has a long form (one row per article and non-zero feature), which
 is what SQL can check, and an MLlib vector form built from the same
 vocabularies, which is what the estimators take. Vocabularies are ordered by
-total count, highest first, ties by the term; term vocabularies are capped
-at ``MAX_VOCAB`` terms (only the most frequent stay), so they are bounded
-model parameters that may be collected and broadcast.
+total count, highest first, ties by the term. Long forms keep every term. The
+vector forms, whose vocabularies are collected as model parameters, keep the
+``MAX_VOCAB`` most frequent terms.
 """
 
 from __future__ import annotations
@@ -41,10 +41,11 @@ def term_totals(tokens: DataFrame, col: str) -> DataFrame:
     )
 
 
-def vocabulary(totals: DataFrame, max_size: int = MAX_VOCAB) -> DataFrame:
-    """Terms with 0-based ``slot`` by n descending, then term; at most ``max_size`` terms."""
+def vocabulary(totals: DataFrame, max_size: int | None = None) -> DataFrame:
+    """Terms with 0-based ``slot`` by n descending, then term; all terms, or the first ``max_size``."""
     ranked = global_rank(totals, [F.desc("n"), F.asc("term")])
-    return ranked.where(F.col("rank") <= max_size).select(
+    kept = ranked if max_size is None else ranked.where(F.col("rank") <= max_size)
+    return kept.select(
         "term", "n", "df", (F.col("rank") - 1).cast("int").alias("slot")
     )
 

@@ -158,7 +158,7 @@ def areas(points: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     prev_tp, prev_fp = tp - pos, fp - neg
     precision = tp / (tp + fp)
     prev_precision = F.when(prev_tp + prev_fp == 0, precision).otherwise(prev_tp / (prev_tp + prev_fp))
-    recall_step = pos / P
+    recall_step = F.when(P > 0, pos / P)
     neg_below = N - fp
     terms = points.select(
         *by, "P", "N",

@@ -5,7 +5,7 @@ and text over their vocabularies (capped at ``MAX_VOCAB`` most frequent
 terms), text counts over the pruned vocabulary, the subject one-hot vector
 (unknown subjects give all zeros), the ``[year, month, day]`` vector, and the
 stable train/test split and cross-validation fold of each article. The table
-is range-partitioned and sorted by (id, copy) before it is persisted, so a
+is split by a hash of (id, copy) and sorted by it before it is persisted, so a
 seeded fit sees the same rows in the same order on every run.
 """
 
@@ -23,6 +23,8 @@ SPLIT_SALT = ":42"
 FOLD_SALT = ":fold"
 TRAIN_BUCKETS = 70
 FOLDS = 5
+# Articles in one part of the vector table.
+PART_ROWS = 5000
 
 # Blocks of each named feature set, in slot order.
 FEATURE_SETS = {
@@ -48,11 +50,10 @@ class ArticleVectors:
     """Vocabularies and the persisted per-article vector table of one token table."""
 
     def __init__(self, tokens: DataFrame, pruned: bool = True, min_df: float = 0.01, max_df: float = 0.9):
-        spark = tokens.sparkSession
         self.tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
         self.articles = self.tokens.count()
-        self.title_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "title_tokens")))
-        self.text_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "text_tokens")))
+        self.title_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "title_tokens"), FT.MAX_VOCAB))
+        self.text_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "text_tokens"), FT.MAX_VOCAB))
         index = FT.subject_index(self.tokens)
         self.subjects = FT.vocab_list(index, "subject", "index")
         self.pruned_terms: list[str] = []
@@ -70,8 +71,9 @@ class ArticleVectors:
             table = FT.count_vectors(table, "text_tokens", self.pruned_terms or ["\u0000"], "pruned_vec")
         table = FT.subject_vectors(table, self.subjects)
         table = FT.date_vectors(table)
-        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        ordered = table.drop("title_tokens").repartitionByRange(parts, "id", "copy").sortWithinPartitions("id", "copy")
+        # Parts depend on the number of articles alone, so that a seeded fit repeats under any session settings.
+        parts = 1 + self.articles // PART_ROWS
+        ordered = table.drop("title_tokens").repartition(parts, "id", "copy").sortWithinPartitions("id", "copy")
         self.table = ordered.persist(StorageLevel.MEMORY_AND_DISK)
         self.table.count()
         self.tokens.unpersist()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,14 +47,18 @@ def add_tokens(
     """Add token-list columns (``{new: source}``) with the given stop words removed.
 
     A bounded stop-word list is applied as an in-memory set inside the
-    projection; a larger one falls back to an anti-join, which needs ``keys``
-    to identify rows.
+    projection; a larger one is an anti-join by ``keys``, or by row numbers
+    where the table has no keys.
     """
     words = small_word_list(stopwords)
     if words is not None:
         return df.select("*", *[drop_words(split_words(src), words).alias(new) for new, src in columns.items()])
     raw = df.select("*", *[split_words(src).alias(new) for new, src in columns.items()])
-    return _remove_by_join(raw, keys, list(columns), stopwords)
+    if keys and set(keys) <= set(df.columns):
+        return _remove_by_join(raw, keys, list(columns), stopwords)
+    # Row numbers are persisted, as a second run of the same plan could number the rows differently.
+    numbered = raw.withColumn("_row", F.monotonically_increasing_id()).persist(StorageLevel.MEMORY_AND_DISK)
+    return _remove_by_join(numbered, ["_row"], list(columns), stopwords).drop("_row")
 
 
 def token_table(clean: DataFrame, stopwords: DataFrame) -> DataFrame:
@@ -123,15 +128,16 @@ def vocab_stats(tokens: DataFrame, col: str = "text_tokens") -> DataFrame:
         F.sum(F.size(col)).cast("bigint").alias("tokens"),
         F.count_if(F.size(col) == 0).alias("empty_articles"),
     )
+    scopes = tokens.sparkSession.range(2).select(F.col("id").cast("int").alias("fake"))
     words = tokens.select("fake", F.explode(F.array_distinct(col)).alias("word")).distinct()
     vocab_class = words.groupBy("fake").agg(F.count(F.lit(1)).alias("vocabulary"))
     vocab_all = words.select("word").distinct().agg(F.count(F.lit(1)).alias("vocabulary"))
-    classes = per_class.join(vocab_class, "fake", "left").select(
+    classes = scopes.join(per_class, "fake", "left").join(vocab_class, "fake", "left").select(
         scope_of_label().alias("scope"),
-        "articles",
-        "tokens",
+        F.coalesce("articles", F.lit(0)).cast("bigint").alias("articles"),
+        F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"),
         F.coalesce("vocabulary", F.lit(0)).cast("bigint").alias("vocabulary"),
-        "empty_articles",
+        F.coalesce("empty_articles", F.lit(0)).cast("bigint").alias("empty_articles"),
     )
     overall = per_class.agg(
         F.sum("articles").alias("articles"), F.sum("tokens").alias("tokens"), F.sum("empty_articles").alias("empty_articles")

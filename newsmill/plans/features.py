@@ -40,7 +40,7 @@ def _field_counts(toks: DataFrame, vocab_of: dict[str, DataFrame]) -> DataFrame:
 def count_vector_full(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per-article term counts of title and text tokens over their full vocabularies, long form."""
     toks = inputs.tokens(spark, tables_dir)
-    vocabs = {f: FT.vocabulary(FT.term_totals(toks, f"{f}_tokens")) for f in ("title", "text")}
+    vocabs = {f: FT.vocabulary(FT.term_totals(toks, f"{f}_tokens"), FT.MAX_VOCAB) for f in ("title", "text")}
     return _field_counts(toks, vocabs)
 
 
@@ -80,9 +80,9 @@ def article_feature_table(spark: SparkSession, tables_dir: str) -> DataFrame:
             spark.createDataFrame([("date", p, i) for i, p in enumerate(FT.DATE_PARTS)], "block string, name string, slot int")
         )
     )
-    write_table(slots, table_path(spark, "article_feature_table", "slots"))
+    write_table(slots, table_path(spark, "article_feature_table", "slots", tables_dir))
     rows = FT.feature_rows(toks, title_vocab, text_vocab, index)
-    return write_and_read(rows, table_path(spark, "article_feature_table", "features"))
+    return write_and_read(rows, table_path(spark, "article_feature_table", "features", tables_dir))
 
 
 def feature_slot_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -38,7 +38,3 @@ def cloud_stopwords(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def tokens(spark: SparkSession, tables_dir: str, with_keys: bool = True) -> DataFrame:
     return token_table(cleaned(spark, tables_dir, with_keys), core_stopwords(spark, tables_dir))
-
-
-def labelled_with_label(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return labelled(spark, tables_dir).withColumn("fake", F.col("fake").cast("int"))

@@ -50,9 +50,9 @@ def baskets(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mine_fake_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the frequent word sets, the rules and the rule predictions; return the sets."""
     m = Mining(spark, tables_dir)
-    sets = write_and_read(m.sets, table_path(spark, "mine_fake_word_sets", "itemsets"))
-    rules = write_and_read(m.rules.drop("freq"), table_path(spark, "mine_fake_word_sets", "rules"))
-    write_table(PT.rule_predictions(m.baskets, rules), table_path(spark, "mine_fake_word_sets", "rule_predictions"))
+    sets = write_and_read(m.sets, table_path(spark, "mine_fake_word_sets", "itemsets", tables_dir))
+    rules = write_and_read(m.rules.drop("freq"), table_path(spark, "mine_fake_word_sets", "rules", tables_dir))
+    write_table(PT.rule_predictions(m.baskets, rules), table_path(spark, "mine_fake_word_sets", "rule_predictions", tables_dir))
     return sets
 
 

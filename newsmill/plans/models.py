@@ -53,10 +53,10 @@ def cluster_articles_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Four k-means clusters of the text term-count vectors; writes sizes and top words too."""
     av = _vectors(spark, tables_dir)
     assigned = K.kmeans_assign(av.table, KMEANS_K, seed=1)
-    out = write_and_read(assigned.select("id", "copy", "cluster"), table_path(spark, "cluster_articles_kmeans", "assignments"))
+    out = write_and_read(assigned.select("id", "copy", "cluster"), table_path(spark, "cluster_articles_kmeans", "assignments", tables_dir))
     write_table(K.sizes(out.join(av.table.select("id", "copy", "fake"), ["id", "copy"]), "kmeans"),
-                table_path(spark, "cluster_articles_kmeans", "sizes"))
-    write_table(_cluster_top_words(av, out), table_path(spark, "cluster_articles_kmeans", "top_words"))
+                table_path(spark, "cluster_articles_kmeans", "sizes", tables_dir))
+    write_table(_cluster_top_words(av, out), table_path(spark, "cluster_articles_kmeans", "top_words", tables_dir))
     av.release()
     return out
 
@@ -65,10 +65,10 @@ def cluster_articles_bisecting(spark: SparkSession, tables_dir: str) -> DataFram
     """Five bisecting k-means clusters of the text vectors; writes sizes and top words too."""
     av = _vectors(spark, tables_dir)
     assigned = K.bisecting_assign(av.table, BISECTING_K, seed=1)
-    out = write_and_read(assigned.select("id", "copy", "cluster"), table_path(spark, "cluster_articles_bisecting", "assignments"))
+    out = write_and_read(assigned.select("id", "copy", "cluster"), table_path(spark, "cluster_articles_bisecting", "assignments", tables_dir))
     write_table(K.sizes(out.join(av.table.select("id", "copy", "fake"), ["id", "copy"]), "bisecting"),
-                table_path(spark, "cluster_articles_bisecting", "sizes"))
-    write_table(_cluster_top_words(av, out), table_path(spark, "cluster_articles_bisecting", "top_words"))
+                table_path(spark, "cluster_articles_bisecting", "sizes", tables_dir))
+    write_table(_cluster_top_words(av, out), table_path(spark, "cluster_articles_bisecting", "top_words", tables_dir))
     av.release()
     return out
 
@@ -181,11 +181,11 @@ def topic_model_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     av = _vectors(spark, tables_dir)
     model = T.fit_lda(av.table, LDA_K, LDA_ITERATIONS)
     terms = T.topic_terms(model, av.pruned_terms, 10)
-    write_table(T.doc_topics(model, av.table), table_path(spark, "topic_model_articles", "doc_topics"))
+    write_table(T.doc_topics(model, av.table), table_path(spark, "topic_model_articles", "doc_topics", tables_dir))
     ll, lp = T.fit_stats(model, av.table)
     stats = spark.createDataFrame([(LDA_K, ll, lp)], "k int, log_likelihood double, log_perplexity double")
-    write_table(stats, table_path(spark, "topic_model_articles", "bounds"))
-    return write_and_read(terms, table_path(spark, "topic_model_articles", "topic_terms"))
+    write_table(stats, table_path(spark, "topic_model_articles", "bounds", tables_dir))
+    return write_and_read(terms, table_path(spark, "topic_model_articles", "topic_terms", tables_dir))
 
 
 def lda_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -234,7 +234,7 @@ def fold_assign(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     clean_rows = inputs.cleaned(spark, tables_dir)
     train = clean_rows.select("id", "copy", "fake", *split_columns()).where(F.col("part") == "train")
-    write_table(train.select("id", "copy", "fold", "fake"), table_path(spark, "fold_assign", "folds"))
+    write_table(train.select("id", "copy", "fold", "fake"), table_path(spark, "fold_assign", "folds", tables_dir))
     counts = train.groupBy("fold").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.col("fake") == 1).alias("fake_count"),
@@ -293,9 +293,9 @@ def train_evaluate_classifiers(spark: SparkSession, tables_dir: str) -> DataFram
     """Held-out accuracy, class-1 precision/recall/F1 and AUC of the four classifiers; writes predictions."""
     av = _vectors(spark, tables_dir)
     _, preds = _model_predictions(av)
-    preds = write_and_read(preds, table_path(spark, "train_evaluate_classifiers", "predictions"))
+    preds = write_and_read(preds, table_path(spark, "train_evaluate_classifiers", "predictions", tables_dir))
     out = _test_metrics(preds, "model").select("model", "accuracy", "precision", "recall", "f1", "auc")
-    return write_and_read(out, table_path(spark, "train_evaluate_classifiers", "metrics"))
+    return write_and_read(out, table_path(spark, "train_evaluate_classifiers", "metrics", tables_dir))
 
 
 def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -333,7 +333,7 @@ def feature_set_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy, AUC and average precision of a linear SVM on each of six feature sets; writes predictions."""
     av = _vectors(spark, tables_dir)
-    preds = write_and_read(_feature_set_predictions(av), table_path(spark, "compare_feature_sets", "predictions"))
+    preds = write_and_read(_feature_set_predictions(av), table_path(spark, "compare_feature_sets", "predictions", tables_dir))
     return _test_metrics(preds, "feature_set").select(
         "feature_set", "accuracy", "auc", F.col("average_precision").alias("average_precision")
     )
@@ -347,10 +347,10 @@ def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     tagged = models.select(F.col("model").alias("source"), "label", "prediction", "score").unionByName(
         sets.select(F.col("feature_set").alias("source"), "label", "prediction", "score")
     )
-    tagged = write_and_read(tagged, table_path(spark, "model_metrics_report", "predictions"))
+    tagged = write_and_read(tagged, table_path(spark, "model_metrics_report", "predictions", tables_dir))
     points = M.threshold_points(tagged, "score", ["source"])
-    write_table(M.roc_points(points, ["source"]), table_path(spark, "model_metrics_report", "roc_points"))
-    write_table(M.pr_points(points, ["source"]), table_path(spark, "model_metrics_report", "pr_points"))
+    write_table(M.roc_points(points, ["source"]), table_path(spark, "model_metrics_report", "roc_points", tables_dir))
+    write_table(M.pr_points(points, ["source"]), table_path(spark, "model_metrics_report", "pr_points", tables_dir))
     return M.metrics_report(tagged, ["source"])
 
 
@@ -386,12 +386,12 @@ def tune_classifiers_cv(spark: SparkSession, tables_dir: str) -> DataFrame:
     train = data.where(F.col("part") == "train").persist()
     test = data.where(F.col("part") == "test")
     report = _cv_table(spark, C.fold_scores(train, C.MODEL_NAMES, FOLDS))
-    write_table(report, table_path(spark, "tune_classifiers_cv", "grid_scores"))
+    write_table(report, table_path(spark, "tune_classifiers_cv", "grid_scores", tables_dir))
     rows = []
     for r in report.where("best").collect():
         point = C.grid_points(r["model"])[r["point"]]
         fitted = C.estimator(r["model"], **point).fit(train)
-        fitted.write().overwrite().save(table_path(spark, "tune_classifiers_cv", f"model_{r['model']}"))
+        fitted.write().overwrite().save(table_path(spark, "tune_classifiers_cv", f"model_{r['model']}", tables_dir))
         auc = M.areas(M.threshold_points(C.predictions(fitted, r["model"], test), "score")).first()["auc"]
         rows.append((r["model"], C.params_text(point), r["cv_auc"], auc))
     return spark.createDataFrame(rows, "model string, params string, cv_auc double, test_auc double")

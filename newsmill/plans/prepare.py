@@ -30,7 +30,7 @@ from newsmill.sources.sinks import write_and_read, write_table
 def ingest_labelled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Read both sources with the declared schema, label them and write one labelled table."""
     labelled = inputs.labelled(spark, tables_dir)
-    return write_and_read(labelled, table_path(spark, "ingest_labelled_articles", "labelled"))
+    return write_and_read(labelled, table_path(spark, "ingest_labelled_articles", "labelled", tables_dir))
 
 
 def stable_article_id(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,15 +53,15 @@ def clean_labelled_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
         rejected = marked.where(F.col("reason").isNotNull()).select(
             "id", "copy", "title", "text", "subject", "date", "fake", "reason"
         )
-        clean_out = write_and_read(kept, table_path(spark, "clean_labelled_articles", "clean"))
-        rejected_out = write_and_read(rejected, table_path(spark, "clean_labelled_articles", "quarantine"))
+        clean_out = write_and_read(kept, table_path(spark, "clean_labelled_articles", "clean", tables_dir))
+        rejected_out = write_and_read(rejected, table_path(spark, "clean_labelled_articles", "quarantine", tables_dir))
     finally:
         marked.unpersist()
     kept_rows, rejected_rows = clean_out.count(), rejected_out.count()
     report = spark.createDataFrame(
         [(kept_rows + rejected_rows, kept_rows, rejected_rows)], "rows_in bigint, kept bigint, rejected bigint"
     )
-    write_table(report, table_path(spark, "clean_labelled_articles", "report"))
+    write_table(report, table_path(spark, "clean_labelled_articles", "report", tables_dir))
     return clean_out
 
 
@@ -74,7 +74,7 @@ def tokenize_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the token table of the cleaned articles: title and text tokens per (id, copy)."""
     toks = token_table(inputs.cleaned(spark, tables_dir), inputs.core_stopwords(spark, tables_dir))
     out = toks.select("id", "copy", "title_tokens", "text_tokens", "subject", "date", "fake")
-    return write_and_read(out, table_path(spark, "tokenize_articles", "tokens"))
+    return write_and_read(out, table_path(spark, "tokenize_articles", "tokens", tables_dir))
 
 
 def strip_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def csv_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     line breaks (``multiLine``).
     """
     labelled = inputs.labelled(spark, tables_dir)
-    path = table_path(spark, "csv_roundtrip", "labelled_csv")
+    path = table_path(spark, "csv_roundtrip", "labelled_csv", tables_dir)
     (
         labelled.write.mode("overwrite")
         .option("header", True)
@@ -133,7 +133,7 @@ def sink_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish the cleaned articles as a new committed parquet version and read the newest back."""
     from newsmill.sources.sinks import publish_version, read_latest
 
-    base = table_path(spark, "sink_roundtrip", "clean")
+    base = table_path(spark, "sink_roundtrip", "clean", tables_dir)
     publish_version(clean_articles(inputs.keyed(spark, tables_dir)), base)
     return read_latest(spark, base)
 

@@ -9,6 +9,7 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,11 @@ def work_dir(spark: SparkSession) -> str:
     return checkpoint_dir(spark) + "/newsmill"
 
 
-def table_path(spark: SparkSession, job: str, table: str) -> str:
-    """Folder of one output table of one job."""
+def table_path(spark: SparkSession, job: str, table: str, tables_dir: str | None = None) -> str:
+    """Folder of one output table of one job; jobs over different input folders don't share it."""
+    if tables_dir is not None:
+        name = tables_dir.rstrip("/").rsplit("/", 1)[-1]
+        job = f"{job}/{name}-{hashlib.md5(tables_dir.rstrip('/').encode()).hexdigest()[:12]}"
     return f"{work_dir(spark)}/{job}/{table}"
 
 

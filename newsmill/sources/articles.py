@@ -94,7 +94,3 @@ def small_word_list(words: DataFrame, limit: int = STOPWORD_SET_LIMIT) -> list[s
     if len(probe) > limit:
         return None
     return sorted({r[0] for r in probe if r[0] is not None})
-
-
-def fake_label(col: str = "fake") -> Column:
-    return F.col(col).cast("int")

@@ -63,12 +63,11 @@ def stream_feed(spark: SparkSession, tables_dir: str, files_per_batch: int | Non
     return reader.parquet(path)
 
 
-def publication_day_end(published_at: Column) -> Column:
-    return F.date_trunc("day", published_at) + F.expr("INTERVAL 1 DAY")
-
-
 def is_late(published_at: Column, received_at: Column) -> Column:
-    return received_at > publication_day_end(published_at) + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    """True when a version came more than ``LATE_AFTER_DAYS`` days after the end of its UTC publication day."""
+    days = F.lit(86_400_000_000)
+    closes = (F.floor(F.unix_micros(published_at) / days) + 1 + LATE_AFTER_DAYS) * days
+    return F.unix_micros(received_at) > closes
 
 
 def quarantine_reason(df: DataFrame) -> Column:

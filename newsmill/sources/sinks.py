@@ -59,12 +59,3 @@ def read_latest(spark: SparkSession, base: str) -> DataFrame:
     if version is None:
         raise FileNotFoundError(f"no committed version under {base}")
     return spark.read.parquet(f"{base.rstrip('/')}/data/{version}")
-
-
-def row_count_report(**tables: DataFrame) -> DataFrame:
-    """One row per named table with its row count."""
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows") for name, df in tables.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

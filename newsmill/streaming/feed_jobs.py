@@ -25,6 +25,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from newsmill.functions.dates import utc_day
 from newsmill.functions.ranking import top_rank
 from newsmill.operators.clean import recode_subject
 from newsmill.operators.words import add_tokens, word_counts
@@ -139,7 +140,7 @@ def _feed_features(df: DataFrame, stopwords: DataFrame, date_from_published: boo
     toks = add_tokens(df, {"title_tokens": "title"}, stopwords, keys=VERSION_KEY)
     subject = recode_subject("subject")
     if date_from_published:
-        parts = [F.year("published_at"), F.month("published_at"), F.dayofmonth("published_at")]
+        parts = [F.year(utc_day("published_at")), F.month(utc_day("published_at")), F.dayofmonth(utc_day("published_at"))]
     else:
         pieces = F.split("date", "-")
         parts = [F.get(pieces, i).cast("int") for i in range(3)]
@@ -220,7 +221,7 @@ def feed_fake_share_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         scores = _read_batches(spark, job, "scores", SCORE_DDL).withColumn(
-            "month", F.trunc(F.to_date("published_at"), "month")
+            "month", F.trunc(utc_day("published_at"), "month")
         )
         touched_ids = batch.select("feed_id").distinct()
         touched = scores.join(touched_ids, "feed_id", "left_semi").select(*keys).distinct()
@@ -274,7 +275,7 @@ def feed_outlet_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def counted(df: DataFrame) -> DataFrame:
         ok = df.where(F.col("published_at").isNotNull() & ~is_late(F.col("published_at"), F.col("received_at")))
-        return ok.withColumn("day", F.to_date("published_at"))
+        return ok.withColumn("day", utc_day("published_at"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         versions = counted(_read_batches(spark, job, "versions", FEED_DDL))
@@ -294,8 +295,8 @@ def feed_word_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     stopwords = inputs.core_stopwords(spark, tables_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        versions = _read_batches(spark, job, "versions", FEED_DDL).withColumn("day", F.to_date("received_at"))
-        touched = batch.select(F.to_date("received_at").alias("day")).distinct()
+        versions = _read_batches(spark, job, "versions", FEED_DDL).withColumn("day", utc_day("received_at"))
+        touched = batch.select(utc_day("received_at").alias("day")).distinct()
         rows = versions.join(touched, "day", "left_semi")
         toks = add_tokens(rows, {"_tt": "title", "_xt": "text"}, stopwords, keys=VERSION_KEY)
         both = toks.select("day", F.concat("_tt", "_xt").alias("tokens"))
