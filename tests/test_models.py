@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from newsmill.operators import cluster as K
 from newsmill.plans import features as FP
 from newsmill.plans import models as P
+from newsmill.session import table_path
 
 
 def test_kmeans_members_are_nearest_to_own_centre(spark, sf01):
@@ -72,7 +73,7 @@ def test_classifier_metrics_follow_predictions(spark, sf01):
     metrics = {r["model"]: r for r in P.train_evaluate_classifiers(spark, sf01).collect()}
     assert set(metrics) == {"decision_tree", "logistic", "linear_svm", "random_forest"}
     preds = spark.read.parquet(
-        spark.conf.get("newsmill.work.dir") + "/train_evaluate_classifiers/predictions"
+        table_path(spark, "train_evaluate_classifiers", "predictions", sf01)
     )
     for model, m in metrics.items():
         rows = preds.where(F.col("model") == model).collect()
