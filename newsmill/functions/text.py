@@ -4,7 +4,7 @@ Tokens of a string: delete every run of ASCII digits, lower-case, split at
 every character that is not an ASCII letter, ASCII digit or underscore, and
 drop empty pieces. Stop words are removed afterwards, keeping order and
 repeats of the remaining tokens. All of it is built from native Spark
-expressions, so it runs inside whole-stage code generation.
+expressions, so no Python runs.
 """
 
 from __future__ import annotations
