@@ -21,7 +21,7 @@ def words_of(text: str | None) -> list[bytes]:
 class WordHashes:
     """XXH64 of words, remembered for up to ``KEPT`` of them."""
 
-    KEPT = 300_000
+    KEPT = 150_000
 
     def __init__(self) -> None:
         self.known: dict[bytes, int] = {}
