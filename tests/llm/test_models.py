@@ -56,6 +56,31 @@ def test_toxicity_of_held_out_text(spark):
     assert all(0 <= r.s <= 1 for r in odd)
 
 
+def test_toxic_phrases_of_ordinary_words(spark):
+    rng = random.Random(5)
+    phrases = ["take your old things home tonight", "we all know where you live", "nobody here would miss you now"]  # made up for this test
+    texts = []
+    for i in range(900):
+        words = made_up("en", rng.randint(20, 90), rng).split()
+        chosen = rng.choices(phrases, k=2)
+        for part in chosen if i % 3 == 0 else " ".join(chosen).split():
+            words.insert(rng.randrange(len(words)), part)
+        texts.append((i, " ".join(words), int(i % 3 == 0)))
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.where("doc_id < 600").drop("toxic"), docs.where("doc_id < 600").select("doc_id", "toxic"))
+    scored = docs.where("doc_id >= 600").select("toxic", toxicity.toxicity_of(F.col("text"), model, spark).alias("s")).collect()
+    assert sum((r.s >= 0.5) == bool(r.toxic) for r in scored) / len(scored) > 0.9
+
+
+def test_all_toxic_words_are_learned(spark):
+    letters = "bcdfghklmnprstvz"
+    bad = [f"{a}o{b}u{c}" for a in letters for b in letters for c in "xq"]  # stand for insults, made up for this test
+    texts = [(i, "good day " + " ".join(bad if i % 2 else ["to", "you"]), i % 2) for i in range(120)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string, toxic int")
+    model = toxicity.train_toxicity_model(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    assert set(bad) <= set(model.toxic.decode().split())
+
+
 def test_licence_notices(spark):
     texts = {
         "Released under the MIT License.": (5, 1, 3, 3, "mit", "mit,mit-notice"),
