@@ -117,7 +117,7 @@ def link_shard(points: np.ndarray, home: np.ndarray, part: np.uint64, max_distan
     Links are merged at once, so a dense group costs one link per member.
     """
     label = np.arange(len(points))
-    todo = [(label, home)]
+    todo = [(np.arange(len(points)), home)]
     while todo:
         index, lives = todo.pop()
         residents = index[lives]

@@ -65,6 +65,19 @@ def test_trees_find_every_link(distance):
     assert label.tolist() == plain_groups([int(p) for p in points], distance)
 
 
+def test_dense_shard_without_a_ball_keeps_every_link(monkeypatch):
+    monkeypatch.setattr(vantage, "choose_ball", lambda *_: None)
+    rng = np.random.default_rng(1)
+    p, points = 0, []
+    for _ in range(1200):  # a chain, so that most members are linked only through their neighbours
+        for bit in rng.choice(64, 3, replace=False):
+            p ^= 1 << int(bit)
+        points.append(p)
+    points = rng.permutation(np.unique(np.array(points, np.uint64)))
+    group = vantage.link_shard(points, np.ones(len(points), bool), vantage.ALL_BITS, 4)
+    assert len(points) > 1000 and group.tolist() == plain_groups([int(p) for p in points], 4)
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (-5, 120)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()}
