@@ -6,8 +6,9 @@ estimates the language proportions that best explain all words together. The
 set of languages is chosen by penalised likelihood: a language stays only if
 it explains the document better than its extra parameter costs.
 
-The model is fitted on a sample of at most about ``MAX_TRAINING_ROWS`` labelled
-rows, chosen by a hash of the id; prediction reads whole texts.
+The model is fitted on all labelled rows of a language, or on a sample of them,
+chosen by a hash of the id, where there are more than ``MAX_TRAINING_ROWS``;
+prediction reads whole texts.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.llm.words import hash_sample, held_out, read_table
+from newsmill.llm.words import held_out, read_table
 
 MAX_TRAINING_ROWS = 20_000
 GRAM_BITS = 16
@@ -74,7 +75,12 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
     """Trigram model of every value of ``lang_col``; rows with a null text or language are left out."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).cast("string").alias("lang"))
     rows = rows.where("text is not null and lang is not null")
-    rows = hash_sample(rows, F.col("id"), rows.count(), MAX_TRAINING_ROWS)
+    sizes = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+    step = F.lit(1)
+    for lang, size in sizes.items():
+        if size > MAX_TRAINING_ROWS:
+            step = F.when(F.col("lang") == lang, -(-size // MAX_TRAINING_ROWS)).otherwise(step)
+    rows = rows.where(F.pmod(F.xxhash64("id", F.lit("sample")), step) == 0)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -84,17 +90,15 @@ def train_language_model(docs: DataFrame, text_col: str = "text", lang_col: str
                     for piece in _pieces(text):
                         grams += np.bincount(_trigrams(piece)[0], minlength=len(grams))
                 seen = np.flatnonzero(grams)
-                yield pd.DataFrame({"lang": lang, "gram": seen, "n": grams[seen], "docs": 0})
-                yield pd.DataFrame({"lang": [lang], "gram": [-1], "n": [0], "docs": [len(texts)]})
+                yield pd.DataFrame({"lang": lang, "gram": seen, "n": grams[seen]})
 
-    counted = rows.select("lang", "text").mapInPandas(count, "lang string, gram int, n bigint, docs bigint")
-    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")).toPandas()
-    languages = sorted(table["lang"].unique())
+    counted = rows.select("lang", "text").mapInPandas(count, "lang string, gram int, n bigint")
+    table = counted.groupBy("lang", "gram").agg(F.sum("n").alias("n")).toPandas()
+    languages = sorted(sizes)
     counts = np.full((len(languages), 1 << GRAM_BITS), SMOOTHING)
     column = table["lang"].map({lang: i for i, lang in enumerate(languages)}).to_numpy(np.int64)
-    real = (table["gram"] >= 0).to_numpy()
-    counts[column[real], table["gram"].to_numpy(np.int64)[real]] += table["n"].to_numpy(np.float64)[real]
-    docs_of = np.bincount(column, table["docs"].to_numpy(np.float64), minlength=len(languages))
+    counts[column, table["gram"].to_numpy(np.int64)] += table["n"].to_numpy(np.float64)
+    docs_of = np.array([sizes[lang] for lang in languages], np.float64)
     return LanguageModel(languages, np.log(counts / counts.sum(axis=1, keepdims=True)).astype(np.float32), docs_of / max(1.0, docs_of.sum()))
 
 

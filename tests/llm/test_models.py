@@ -28,6 +28,16 @@ def test_languages_and_mixtures(spark):
     assert found[-3].languages == ["en", "es"] and 0.6 < found[-3].shares[0] < 0.8 and found[-1].score == 0
 
 
+def test_rare_languages_are_learned_from_all_their_rows(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_TRAINING_ROWS", 50)
+    rng = random.Random(6)
+    langs = ["en"] * 1000 + ["de"] * 995 + ["es"] * 5
+    docs = spark.createDataFrame([(i, made_up(lang, 40, rng), lang) for i, lang in enumerate(langs)], "doc_id long, text string, lang string")
+    model = language.train_language_model(docs)
+    assert model.languages == ["de", "en", "es"] and model.prior.tolist() == [0.4975, 0.5, 0.0025]
+    assert all(language.language_mixture(made_up("es", 40, rng), model).languages[0] == "es" for _ in range(20))
+
+
 def test_languages_of_odd_rows_and_without_training(spark):
     docs = odd_documents(spark)
     model = language.train_language_model(docs)
