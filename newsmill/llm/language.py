@@ -130,7 +130,8 @@ def language_mixture(text: str | None, model: LanguageModel) -> Mixture:
     chosen = np.arange(len(model.languages))
     shares, fit = _fit(likelihood, prior)
     top = int(np.argmax(shares))
-    if fit - float(np.log(likelihood[top]).sum()) <= penalty * (len(chosen) - 1):
+    # If all languages together gain less than one more must, no second one can stay.
+    if fit - float(np.log(likelihood[top]).sum()) <= penalty:
         return Mixture([model.languages[top]], [1.0])
     while len(chosen) > 1:
         rest = np.delete(np.arange(len(chosen)), np.argmin(shares))

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from newsmill.llm import language, licenses, toxicity
@@ -28,6 +29,16 @@ def test_languages_and_mixtures(spark):
     assert found[-3].languages == ["en", "es"] and 0.6 < found[-3].shares[0] < 0.8 and found[-1].score == 0
 
 
+def test_short_foreign_passages_stay_among_many_languages():
+    rng = np.random.default_rng(7)
+    texts = ["".join(map(chr, 0x4E00 + 100 * i + rng.integers(0, 9, 4000))) for i in range(20)]  # each language has its own letters
+    likelihood = np.log([np.bincount(language._trigrams(text)[0], minlength=1 << language.GRAM_BITS) + 0.5 for text in texts])
+    model = language.LanguageModel([f"l{i:02}" for i in range(20)], likelihood.astype(np.float32) - 9, np.full(20, 0.05))
+    words = lambda text, n: " ".join(text[5 * i : 5 * i + 5] for i in range(n))
+    assert language.language_mixture(words(texts[3], 60), model).languages == ["l03"]
+    assert language.language_mixture(words(texts[3], 60) + " " + words(texts[8], 2), model).languages == ["l03", "l08"]
+
+
 def test_rare_languages_are_learned_from_all_their_rows(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_TRAINING_ROWS", 50)
     rng = random.Random(6)
