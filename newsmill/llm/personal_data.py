@@ -1,20 +1,23 @@
-"""Finding and masking personal data, with terms near it that give it away.
+"""Finding and masking personal data, with terms that give it away.
 
 Patterns find e-mail addresses, IP addresses, payment cards and phone numbers.
 Masking these alone can leave words that identify the same person. So the
 corpus is asked which terms reveal a protected value: a term reveals it when
 their pointwise mutual information reaches ``DISCLOSURE`` of the value's own
 information content, that is, when the term occurs almost only with the value.
-Terms are counted within ``CONTEXT`` characters of a value and need
-``MIN_SUPPORT`` documents in common with it. Only terms that stand next to the
-value they reveal are masked; texts without personal data stay as they are.
-
-Everything runs as DataFrame expressions. Texts are never shuffled: matches and
-their surroundings are, and few documents have any.
+Terms are words of any length, counted in whole documents, and need
+``MIN_SUPPORT`` documents in common with a value. A revealing term is masked
+wherever it stands in a document with the value; texts without personal data
+stay as they are. Copies count as documents: the rare words of a text that was
+copied together with a value reveal it, so near duplicates are best removed first.
+
+Everything runs as DataFrame expressions. Only texts with personal data are kept
+for the search of terms, and few documents have any.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -23,7 +26,7 @@ from pyspark.sql import functions as F
 from newsmill.functions.joins import lookup_join
 from newsmill.llm.words import checkpointed, read_table
 
-CONTEXT, MIN_SUPPORT, DISCLOSURE = 60, 2, 0.9
+MIN_SUPPORT, DISCLOSURE = 2, 0.9
 
 # Kinds in the order in which matches that start together are listed. The patterns are possessive and refuse to
 # start inside a run that was already tried, which changes no match but keeps long runs linear.
@@ -36,7 +39,7 @@ PATTERNS = {
 }
 HINTS = {"email": r"@", "ip": r"[0-9]\.[0-9]", "card": r"[0-9][\x20-]?[0-9]", "phone": r"\+[0-9]"}
 KINDS = [*PATTERNS, "term"]
-TERM = r"(?<!\p{L})\p{L}{4,}+"
+TERM = r"\p{L}++"
 SPAN = "array<struct<start:int,kind:int,end:int,value:string>>"
 
 
@@ -55,8 +58,8 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def _located(text: Column, pattern: str, kind: int) -> Column:
-    """All matches of a pattern with their places: lengths of the matches and of what lies between them, summed up."""
+def _located(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All wanted matches of a pattern with their places: lengths of the matches and of what lies between them, summed up."""
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
     span = lambda start, value: F.struct(
         start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"), value.alias("value")
@@ -64,7 +67,9 @@ def _located(text: Column, pattern: str, kind: int) -> Column:
     step = lambda done, pair: F.when(pair["match"].isNull(), done).otherwise(
         F.struct(
             (done["at"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("at"),
-            F.concat(done["spans"], F.array(span(done["at"] + F.length(pair["gap"]), pair["match"]))).alias("spans"),
+            F.when(wanted(pair["match"]), F.concat(done["spans"], F.array(span(done["at"] + F.length(pair["gap"]), pair["match"]))))
+            .otherwise(done["spans"])
+            .alias("spans"),
         )
     )
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
@@ -81,47 +86,36 @@ def personal_spans(text: Column) -> Column:
     return F.array_sort(F.concat(*[of(number, kind) for number, kind in enumerate(PATTERNS)]))
 
 
-def _surroundings(text: Column, spans: Column) -> Column:
-    """For every span the whole terms near it: ``entity, term, start, end``; terms inside any span are left out."""
-
-    def near(span: Column) -> Column:
-        first = F.greatest(F.lit(0), span["start"] - CONTEXT)
-        around = F.substring(text, first + 1, span["end"] + CONTEXT - first)
-        size = F.length(around)
-        # A term cut off by the edge of the surroundings does not count.
-        whole = lambda t: ((t["start"] > 0) | (first == 0)) & ((t["end"] < size) | (first + size >= F.length(text)))
-        free = lambda t: ~F.exists(spans, lambda s: (s["start"] < first + t["end"]) & (s["end"] > first + t["start"]))
-        terms = F.filter(_located(around, TERM, len(PATTERNS)), lambda t: whole(t) & free(t))
-        return F.transform(
-            terms,
-            lambda t: F.struct(
-                F.lower(span["value"]).alias("entity"),
-                F.lower(t["value"]).alias("term"),
-                (first + t["start"]).alias("start"),
-                (first + t["end"]).alias("end"),
-            ),
-        )
-
-    return F.flatten(F.transform(spans, near))
+def _terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(F.regexp_extract_all(text, F.lit(TERM), F.lit(0)), F.lower))
 
 
 def revealing_terms(found: DataFrame, texts: DataFrame) -> DataFrame:
-    """Pairs ``(entity, term)`` where the term discloses the entity.
+    """For every ``key`` the ``terms`` of its text that disclose a protected value in it.
 
-    ``found`` has one row per document with ``near``, the terms around its
+    ``found`` has ``key``, ``text`` and ``spans`` of the documents with
     protected values; ``texts`` has the column ``text`` of all documents.
     """
-    pairs = found.select(F.explode(F.array_distinct(F.transform("near", lambda n: F.struct(n["entity"], n["term"])))).alias("p"))
-    both = pairs.groupBy("p.entity", "p.term").agg(F.count(F.lit(1)).alias("together")).where(F.col("together") >= MIN_SUPPORT)
+    documents = float(texts.count())
+    held = found.select("key", F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
+    held = checkpointed(held.groupBy("key", "entity").agg(F.count(F.lit(1)).alias("copies")))
+    entities = held.groupBy("entity").agg(F.sum("copies").alias("with_entity")).where(F.col("with_entity") >= MIN_SUPPORT)
+    held = checkpointed(lookup_join(held.select("key", "entity"), entities, "entity"))
+    words = lookup_join(found, held.select("key").distinct(), "key", "left_semi").select("key", F.explode(_terms(F.col("text"))).alias("term"))
+    words = checkpointed(words.groupBy("key", "term").agg(F.count(F.lit(1)).alias("copies")))
+    # A term in more documents than this can't disclose the entity, even if it stands in all documents with it.
+    most = 1.001 * documents ** (1 - DISCLOSURE) * F.pow("with_entity", F.lit(DISCLOSURE))
+    seen = words.groupBy("term").agg(F.sum("copies").alias("seen")).where(F.col("seen") >= MIN_SUPPORT)
+    seen = seen.join(F.broadcast(held.agg(F.max(most).alias("most"))), F.col("seen") <= F.col("most")).select("term", "seen")
+    pairs = lookup_join(words, checkpointed(seen), "term").join(held, "key").where(F.col("seen") <= most)
+    both = pairs.groupBy("entity", "term", "with_entity").agg(F.sum("copies").alias("together")).where(F.col("together") >= MIN_SUPPORT)
     both = checkpointed(both)
-    entities = found.select(F.explode(F.array_distinct(F.transform("spans", lambda s: F.lower(s["value"])))).alias("entity"))
-    entities = entities.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
-    words = lookup_join(words, both.select("term").distinct(), "term").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    documents = F.lit(float(texts.count()))
+    counts = lookup_join(texts.select(F.explode(_terms(F.col("text"))).alias("term")), both.select("term").distinct(), "term")
+    counts = counts.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     disclosed = F.log2(documents * F.col("together") / (F.col("with_term") * F.col("with_entity")))
     content = F.log2(documents / F.col("with_entity"))
-    return both.join(entities, "entity").join(words, "term").where(disclosed >= DISCLOSURE * content).select("entity", "term")
+    revealing = both.join(counts, "term").where(disclosed >= DISCLOSURE * content).select("entity", "term")
+    return pairs.join(revealing, ["entity", "term"]).groupBy("key").agg(F.collect_set("term").alias("terms"))
 
 
 def _text_key(text: Column) -> Column:
@@ -137,17 +131,16 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     spans = texts.select("doc_id", "text", personal_spans(F.col("text")).alias("spans"))
-    near = F.when(F.size("spans") > 0, _surroundings(F.col("text"), F.col("spans")))
-    found = spans.select("doc_id", F.when(F.size("spans") > 0, _text_key(F.col("text"))).alias("key"), "spans", near.alias("near"))
+    some = F.size("spans") > 0
+    found = spans.select("doc_id", F.when(some, _text_key(F.col("text"))).alias("key"), "spans", F.when(some, F.col("text")).alias("text"))
     found = checkpointed(found)
     some = found.where("key is not null")
     revealing = checkpointed(revealing_terms(some, texts))
-    places = some.select("key", F.explode("near").alias("n")).select("key", "n.*").distinct()
-    empty = F.lit(None).cast("string").alias("value")
-    kind = F.lit(len(PATTERNS)).alias("kind")
-    terms = places.join(revealing, ["entity", "term"]).groupBy("key").agg(F.collect_set(F.struct("start", kind, "end", empty)).alias("terms"))
-    merged = F.array_sort(F.concat("spans", F.coalesce("terms", F.array().cast(SPAN))))
-    with_terms = some.join(terms, "key", "left").select("doc_id", "key", merged.alias("spans"))
+    places = _located(F.col("text"), TERM, len(PATTERNS), lambda value: F.array_contains("terms", F.lower(value)))
+    free = F.filter(places, lambda t: ~F.exists("spans", lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    nameless = F.transform(free, lambda t: t.withField("value", F.lit(None).cast("string")))
+    merged = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.array_sort(F.concat("spans", nameless)))
+    with_terms = lookup_join(some, revealing, "key", "left").select("doc_id", "key", merged.alias("spans"))
     return with_terms.unionByName(found.where("key is null").select("doc_id", "key", "spans"))
 
 

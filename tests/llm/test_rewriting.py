@@ -50,18 +50,28 @@ def test_spans_equal_plain_search(spark):
         assert [tuple(s) for s in row.spans] == sorted(plain_spans(row.text)), row.text and row.text[:50]
 
 
-def test_terms_that_reveal_are_masked_only_beside_the_value(spark):
+def test_terms_that_reveal_are_masked_only_in_texts_with_the_value(spark):
     rows = [(i, "Dear Zorblax of the town, write to zed@example.org today.") for i in (1, 2)]
     rows += [(i, "The town is quiet today. Write nothing.") for i in range(3, 40)] + [(None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("spans", F.lit(1))
     masked = personal_data.mask_personal_data(docs)
     assert masked.columns == docs.columns
     texts = {r.doc_id: r.text for r in masked.collect()}
-    assert texts[1] == "<term> <term> of the town, write to <email> today."
+    assert texts[1] == "<term> <term> <term> the town, write <term> <email> today."
     assert texts[3] == rows[2][1] and texts[None] is None and masked.count() == len(rows)
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_short_names_far_from_the_value_are_masked(spark):
+    # Letters, names and addresses are made up for this test.
+    body = "the town is quiet today and nothing more is to be told of it " * 5
+    rows = [(i, f"Dear Li, {body}{i} bye, 李明 l.one@example.org") for i in range(2)]
+    rows += [(i, f"Dear all, {body} bye") for i in range(2, 60)]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    texts = {r.doc_id: r.text for r in masked.collect()}
+    assert texts[1] == f"Dear <term>, {body}1 bye, <term> <email>" and texts[5] == rows[5][1]
+
+
 def test_targets_are_filled_and_repeatable(spark):
     rows = [(i, "w " * (i % 37 + 1), None, "abc"[i % 3] if i % 10 else None) for i in range(3000)]
     docs = odd_documents(spark, rows)
