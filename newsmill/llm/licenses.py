@@ -21,21 +21,71 @@ from newsmill.llm.words import read_table
 # Phrases that name a licence, with their labels.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
-# Notices in the wording of the licences, with the label of each.
+_BSD_OPENING = (
+    "redistribution and use in source and binary forms with or without modification are permitted provided that the following conditions are met"
+)
+_BSD_COPIES = (
+    " <<beginOptional>>1<<endOptional>> redistributions of source code must retain the above copyright notice this list of conditions and "
+    "the following disclaimer <<beginOptional>>2<<endOptional>> redistributions in binary form must reproduce the above copyright notice "
+    "this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution "
+)
+_BSD_ADVERTISING = (
+    "<<beginOptional>>3<<endOptional>> all advertising materials mentioning features or use of this software must display the following "
+    "acknowledgement this product includes software developed by <<var;max=20>> "
+)
+_BSD_NAMES = (
+    "<<var;max=10>> nor the names of <<var;max=1>> contributors may be used to endorse or promote products derived from this software "
+    "without specific prior written permission "
+)
+_BSD_DISCLAIMER = (
+    "this software is provided by <<var;max=12>> as is and any express or implied warranties including but not limited to the implied "
+    "warranties of merchantability and fitness for a particular purpose are disclaimed in no event shall <<var;max=12>> be liable for any "
+    "direct indirect incidental special exemplary or consequential damages including but not limited to procurement of substitute goods or "
+    "services loss of use data or profits or business interruption however caused and on any theory of liability whether in contract strict "
+    "liability or tort including negligence or otherwise arising in any way out of the use of this software even if advised of the "
+    "possibility of such damage"
+)
+_MIT_OPENING = (
+    "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files "
+    "the software to deal in the software without restriction"
+)
+
+# Notices and terms in the wording of the licences, with the label of each.
 TEMPLATES = {
     "apache-notice": "licensed under the apache license version <<var;max=2>><<beginOptional>> the license you may not use this "
     "file except in compliance with the license<<endOptional>>",
-    "bsd-notice": "redistribution and use in source and binary forms with or without modification are permitted provided that "
-    "the following conditions are met",
+    "apache-terms": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the "
+    "license you may obtain a copy of the license at <<var;max=10>> unless required by applicable law or agreed to in writing software "
+    "distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied "
+    "see the license for the specific language governing permissions and limitations under the license",
+    "bsd-notice": _BSD_OPENING,
+    "bsd-2-clause": _BSD_OPENING + _BSD_COPIES + _BSD_DISCLAIMER,
+    "bsd-3-clause": _BSD_OPENING + _BSD_COPIES + "<<beginOptional>>3<<endOptional>> neither the name of " + _BSD_NAMES + _BSD_DISCLAIMER,
+    "bsd-4-clause": _BSD_OPENING
+    + _BSD_COPIES
+    + _BSD_ADVERTISING
+    + "<<beginOptional>>4<<endOptional>> neither the name of "
+    + _BSD_NAMES
+    + _BSD_DISCLAIMER,
     "cc-notice": "licensed under <<beginOptional>>a<<endOptional>> <<beginOptional>>creative commons<<endOptional>> cc by <<var;max=4>>",
     "gpl-notice": "<<beginOptional>>this work is<<endOptional>> licensed under the gnu <<beginOptional>>lesser<<endOptional>> general "
     "public license <<beginOptional>>version <<var;max=2>><<endOptional>>",
     "gpl-terms": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public "
-    "license as published by the free software foundation either version <<var;max=2>> of the license or at your option any later version",
+    "license as published by the free software foundation either version <<var;max=2>> of the license or at your option any later version "
+    "this program is distributed in the hope that it will be useful but without any warranty without even the implied warranty of "
+    "merchantability or fitness for a particular purpose see the gnu general public license for more details",
     "mit-notice": "<<beginOptional>>released<<endOptional>> <<beginOptional>>licensed<<endOptional>> under the mit license",
-    "mit-terms": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
-    "documentation files the software to deal in the software without restriction",
+    "mit-opening": _MIT_OPENING,
+    "mit-terms": _MIT_OPENING + " including without limitation the rights to use copy modify merge publish distribute sublicense and or "
+    "sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions the "
+    "above copyright notice and this permission notice <<beginOptional>>including the next paragraph<<endOptional>> shall be included in all "
+    "copies or substantial portions of the software the software is provided as is without warranty of any kind express or implied including "
+    "but not limited to the warranties of merchantability fitness for a particular purpose and noninfringement in no event shall "
+    "<<var;max=12>> be liable for any claim damages or other liability whether in an action of contract tort or otherwise arising from out of "
+    "or in connection with the software or the use or other dealings in the software",
 }
+# Openings of longer terms. Without the rest, which may have been altered, they only name a licence.
+OPENINGS = {"bsd-notice", "mit-opening"}
 
 # Words are runs of digits, lower-case letters and all characters beyond ASCII.
 _TABLE = bytes(
@@ -124,16 +174,16 @@ class LicenceFinder:
                 found = [i for i, word in enumerate(words) if word == phrase[0] and words[i : i + len(phrase)] == phrase]
                 places += found
                 named |= {label} if found else set()
-        accepted, covered = set(), 0
+        accepted, covered = set(), 0  # the words of the longest notice that is more than an opening
         for label, automaton in self.automata:
             if not known.isdisjoint(automaton.first):
                 for start in (i for i, word in enumerate(words) if word in automaton.first):
                     end = match_from(automaton, words, start)
                     if end is not None:
                         accepted.add(label)
-                        covered = max(covered, end - start)
+                        covered = max(covered, 0 if label in OPENINGS else end - start)
         # A phrase alone names a licence; an accepted notice grants it, the more surely the longer it is.
-        score = 1 - 0.5 / (1 + covered) if accepted else 0.5 if named else 0.0
+        score = 1 - 0.5 / (1 + covered) if covered else 0.5 if named or accepted else 0.0
         labels = ",".join(sorted(named | accepted))
         ends = (min(places), max(places)) if places else (None, None)
         return len(words), len(places), *ends, ",".join(sorted(named)), labels, score

@@ -116,6 +116,41 @@ def test_licence_notices(spark):
     assert {r.text: tuple(r)[1:7] for r in found} == texts
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use,
+copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software
+is furnished to do so, subject to the following conditions: The above copyright notice and this permission notice shall be included
+in all copies or substantial portions of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT,
+TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""
+BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following
+conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the
+following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the
+following disclaimer in the documentation and/or other materials provided with the distribution. {}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT
+LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE
+COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES
+(INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION)
+HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE)
+ARISING IN ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+NAMES = """Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission."""
+ADVERTISING = """3. All advertising materials mentioning features or use of this software must display the following acknowledgement:
+This product includes software developed by the organization. 4. """
+
+
+def test_terms_are_compared_to_their_end():
+    find = licenses.LicenceFinder(licenses.PHRASES, licenses.TEMPLATES).find
+    assert find(MIT)[5] == "mit-opening,mit-terms" and find(MIT)[6] > 0.99
+    # Conditions altered for this test.
+    assert find(MIT.replace("sublicense, and/or sell", "and sublicense"))[5:] == ("mit-opening", 0.5)
+    assert find(BSD.format(""))[5] == "bsd-2-clause,bsd-notice"
+    assert find(BSD.format("3. " + NAMES))[5] == "bsd-3-clause,bsd-notice"
+    assert find(BSD.format(ADVERTISING + NAMES))[5] == "bsd-4-clause,bsd-notice"
+    assert find(BSD.format("3. Military use is forbidden."))[5:] == ("bsd-notice", 0.5)
+
+
 def test_template_regions():
     automaton = licenses.compile_template("may copy <<beginOptional>>and sell <<endOptional>>the <<var;max=2>> freely")
     accepts = lambda text: licenses.match_from(automaton, text.encode().split(), 0)
