@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,6 +20,22 @@ def words_of(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").split() if text else []
 
 
+# Terms are runs of ASCII letters, digits and characters beyond ASCII; only A-Z is lower-cased. Other bytes become blanks.
+TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b > 127 else 32 for b in range(256))
+TERM_STRETCH = 1 << 20
+
+
+def terms_of(text: bytes | None) -> Iterator[list[bytes]]:
+    """Terms of a UTF-8 text in order, in lists of about ``TERM_STRETCH`` bytes, so that long texts need little memory."""
+    text = (text or b"").translate(TERM_BYTES)
+    at = 0
+    while at < len(text):
+        end = text.find(b" ", at + TERM_STRETCH)
+        end = len(text) if end < 0 else end
+        yield text[at:end].split()
+        at = end
+
+
 class WordHashes:
     """XXH64 of words, remembered for up to ``KEPT`` of them."""
 
