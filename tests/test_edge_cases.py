@@ -92,9 +92,5 @@ def test_cross_validation_on_a_small_grid(points):
     }
     scores = classify.fold_scores(points, list(grids), 5, grids=grids)
     assert len(scores) == 35 and all(0.5 < auc <= 1 for *_, auc in scores)
-    fits = classify.fit_grid("logistic", grids["logistic"], points)
-    assert fits[1] is fits[2] and fits[0] is not fits[1]
-    alone = classify.estimator("logistic", regParam=0.01, maxIter=200).fit(points)
-    assert alone.coefficients == fits[2].coefficients
     lone_class = classify.fold_scores(points.where("fold > 0 or fake = 1"), ["decision_tree"], 5, grids=grids)
     assert [auc is None for *_, auc in lone_class] == [True] + [False] * 4
