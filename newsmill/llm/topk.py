@@ -19,6 +19,8 @@ from newsmill.llm.words import read_table
 
 # Rows in a block. Candidate blocks start small, so that small tables still give work to many tasks.
 QUERY_BLOCK, CANDIDATE_BLOCK, LEAST_BLOCK, TASKS = 2048, 32_768, 1024, 64
+# Queries and candidates whose scores are added up together, few enough to stay in a processor's cache.
+TILE_QUERIES, TILE_CANDIDATES = 32, 2048
 
 
 def whole_weights(vector: Column, scale: int = 256) -> Column:
@@ -36,24 +38,36 @@ def _dense(vectors: pd.Series, width: int) -> np.ndarray:
     return out
 
 
+def _accumulate(wanted: np.ndarray, postings: np.ndarray, scores: np.ndarray) -> None:
+    """Add every component's weighted postings to the scores, queries by candidates, one component after the other."""
+    sums = np.zeros(scores.shape, scores.dtype)
+    product = np.empty_like(sums)
+    for weights, posting in zip(wanted, postings):
+        rows, columns = np.flatnonzero(weights), np.flatnonzero(posting)
+        if 2 * len(rows) * len(columns) > sums.size:
+            sums += np.multiply(weights[:, None], posting, out=product)
+        elif len(rows) and len(columns):
+            sums[np.ix_(rows, columns)] += weights[rows, None] * posting[columns]
+    scores += sums
+
+
 def block_top_k(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
     """The k best candidates of each query within one block, ties to the smaller id; never the query's own id."""
     candidates = candidates.sort_values("id", kind="stable")
     ids = candidates["id"].to_numpy(np.int64)
     width = max([0, *map(len, queries["vector"]), *map(len, candidates["vector"])])
     wanted, postings = _dense(queries["vector"], width), _dense(candidates["vector"], width)
+    # Scores that can't leave 32 bits are added up in 32 bits.
+    highest = int(np.abs(wanted).max(initial=0)) * int(np.abs(postings).max(initial=0)) * width
+    if highest < 1 << 31:
+        wanted, postings = wanted.astype(np.int32), postings.astype(np.int32)
     best = []
-    step = max(1, (1 << 22) // max(1, len(ids)))
-    for at in range(0, len(queries), step):
-        some = wanted[:, at : at + step]
-        scores = np.zeros((some.shape[1], len(ids)), np.int64)
-        for weights, posting in zip(some, postings):
-            rows, columns = np.flatnonzero(weights), np.flatnonzero(posting)
-            if len(rows) == len(weights) and len(columns) == len(posting):
-                scores += weights[:, None] * posting
-            elif len(rows) and len(columns):
-                scores[np.ix_(rows, columns)] += weights[rows, None] * posting[columns]
-        for query, row in zip(queries["id"].iloc[at : at + step], scores):
+    for at in range(0, len(queries), TILE_QUERIES):
+        some = wanted[:, at : at + TILE_QUERIES]
+        scores = np.zeros((some.shape[1], len(ids)), wanted.dtype)
+        for start in range(0, len(ids), TILE_CANDIDATES):
+            _accumulate(some, postings[:, start : start + TILE_CANDIDATES], scores[:, start : start + TILE_CANDIDATES])
+        for query, row in zip(queries["id"].iloc[at : at + TILE_QUERIES], scores):
             others = ids != query
             row, names = (row, ids) if others.all() else (row[others], ids[others])
             if len(row) > k:
@@ -72,10 +86,11 @@ def top_k_inner_product(queries: DataFrame, candidates: DataFrame, k: int) -> Da
     Both tables have ``id`` (bigint) and ``vector`` (array<bigint>). Rows with a
     null id or vector take no part. Vectors may differ in length; missing
     components count as 0. A candidate with the query's id is left out. Of
-    candidates that repeat an id each is a result of its own. A query with fewer
+    candidates that repeat an id each is a result of its own; queries that repeat
+    an id are searched once, with the smallest of their vectors. A query with fewer
     than k candidates gets all; an empty table gives an empty result.
     """
-    queries = queries.select("id", "vector").where("id is not null and vector is not null")
+    queries = queries.where("id is not null and vector is not null").groupBy("id").agg(F.min("vector").alias("vector"))
     candidates = candidates.select("id", "vector").where("id is not null and vector is not null")
     count = candidates.count()
     size = min(CANDIDATE_BLOCK, max(LEAST_BLOCK, count // TASKS))

@@ -23,6 +23,17 @@ def test_top_k_with_ties_and_unusable_vectors(spark, monkeypatch):
     got = topk.top_k_inner_product(table.where("id % 10 = 0"), table, 5).collect()
     assert sorted(map(tuple, got)) == sorted(want)
     assert topk.top_k_inner_product(table.limit(0), table, 5).count() == 0
+    # A query that stands in the table twice is searched once, and finds repeated candidates as often as they stand there.
+    twice = table.where("id = 10")
+    again = topk.top_k_inner_product(twice.unionByName(twice), table, 5).collect()
+    assert sorted(map(tuple, again)) == sorted(row for row in want if row[0] == 10)
+
+
+def test_scores_beyond_32_bits(spark):
+    rows = [(0, [1 << 20, 3]), (1, [1 << 20, -5]), (2, [-1, 1 << 30])]
+    table = spark.createDataFrame(rows, "id long, vector array<long>")
+    got = topk.top_k_inner_product(table.where("id = 0"), table, 2).collect()
+    assert sorted(map(tuple, got)) == [(0, 1, 1, (1 << 40) - 15), (0, 2, 2, (3 << 30) - (1 << 20))]
 
 
 def test_fingerprint_search_finds_all_within_radius(spark):
