@@ -112,6 +112,22 @@ def _group_counter(grid: list[tuple[int, int]], m0: int, num: int, den: int):
     return count_group
 
 
+def root_groups(words: DataFrame, ordered: DataFrame, roots: int) -> DataFrame:
+    """For every frequent word (``root``) the baskets that hold it, as sorted lists of word numbers.
+
+    ``words`` has one row per basket and word, ``ordered`` numbers the ``roots`` frequent words.
+    """
+    spark = words.sparkSession
+    numbered = lookup_join(words, ordered.select("word", "w"), "word")
+    per_basket = numbered.groupBy("id", "copy").agg(F.array_sort(F.collect_list("w")).alias("items"))
+    # The groups are few and small in bytes but costly to search, so they
+    # are spread over a fixed number of tasks that adaptive execution keeps
+    # (it would merge small partitions by size into one task); the grouping
+    # reuses this partitioning without another shuffle.
+    tasks = max(1, min(roots, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    return per_basket.select(F.explode("items").alias("root"), "items").repartition(tasks, "root")
+
+
 def count_sweep(baskets: DataFrame, n: int, percents, min_confidence: float = 0.6) -> DataFrame:
     """Per support p (percent): min_count, number of frequent sets, number of rules.
 
@@ -160,14 +176,7 @@ def count_sweep(baskets: DataFrame, n: int, percents, min_confidence: float = 0.
         root_rows.append((p, itemsets, rules))
     root_df = spark.createDataFrame(root_rows, COUNT_SCHEMA)
 
-    numbered = lookup_join(words, ordered.select("word", "w"), "word")
-    per_basket = numbered.groupBy("id", "copy").agg(F.array_sort(F.collect_list("w")).alias("items"))
-    # The groups are few and small in bytes but costly to search, so they
-    # are spread over a fixed number of tasks that adaptive execution keeps
-    # (it would merge small partitions by size into one task); the grouping
-    # reuses this partitioning without another shuffle.
-    tasks = max(1, min(roots, max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))))
-    groups = per_basket.select(F.explode("items").alias("root"), "items").repartition(tasks, "root")
+    groups = root_groups(words, ordered, roots)
     counted = groups.groupBy("root").applyInPandas(_group_counter(grid, everywhere, num, den), COUNT_SCHEMA)
 
     totals = counted.unionByName(root_df).groupBy("p").agg(

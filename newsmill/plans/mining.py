@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from newsmill.operators import patterns as PT
-from newsmill.operators.set_counts import count_sweep
 from newsmill.operators.clean import with_article_ids
+from newsmill.operators.closed_sets import closed_frequent_sets
+from newsmill.operators.set_counts import count_sweep
 from newsmill.operators.words import add_tokens
 from newsmill.plans import inputs
 from newsmill.session import table_path
@@ -21,6 +22,7 @@ from newsmill.sources.articles import ARTICLE_COLUMNS, FAKE_SOURCE, read_source
 from newsmill.sources.sinks import write_and_read, write_table
 
 SUPPORT_PERCENT = 25
+CLOSED_PERCENT = 5
 MIN_CONFIDENCE = 0.6
 
 
@@ -98,6 +100,12 @@ def top_itemsets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return PT.top_sets(Mining(spark, tables_dir).sets.select("items", "freq"), 10)
 
 
+def closed_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word sets of at least 5 % of the fake articles that have no superset of equal frequency."""
+    table = basket_table(spark, tables_dir).persist(StorageLevel.MEMORY_AND_DISK)
+    return closed_frequent_sets(table, PT.min_count(CLOSED_PERCENT, table.count()))
+
+
 def support_sweep(spark: SparkSession, tables_dir: str, lowest: int = 5, highest: int = 90, step: int = 5) -> DataFrame:
     """Frequent sets and rules at supports lowest%, ..., highest% from one mining pass at the lowest.
 
