@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-BLOCK_ROWS = 1024
+BLOCK_ROWS, PART_ROWS = 1024, 20_000
 # Sums of so many tasks or more are added up on the cluster before they reach the driver.
 MANY_TASKS = 32
 KINDS = {"fold": np.int32, "label": np.int8, "start": np.int64, "slot": np.int32, "value": np.float64}
@@ -93,7 +93,9 @@ def pack_rows(rows: DataFrame, features: str, label: str, fold: str) -> PackedRo
                 flat |= {"label": some["label"], "fold": some["fold"], "start": np.concatenate([[0], np.cumsum(sizes)])}
                 yield pd.DataFrame({name: [np.asarray(flat[name]).astype(kind).tobytes()] for name, kind in KINDS.items()})
 
-    table = entries.mapInPandas(run, schema).persist()
+    # Packed rows are small, so they go into fewer parts than the articles they come from.
+    parts = 1 + rows.count() // PART_ROWS
+    table = entries.coalesce(parts).mapInPandas(run, schema).persist()
     return PackedRows(table, table.rdd.getNumPartitions())
 
 

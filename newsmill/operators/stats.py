@@ -7,8 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from newsmill.functions.joins import fits_broadcast
-
 
 def date_histogram(clean: DataFrame, bins: int = 150) -> DataFrame:
     """Rows per class in ``bins`` equal-width bins of date_value spanning all rows.
@@ -41,43 +39,32 @@ def date_histogram(clean: DataFrame, bins: int = 150) -> DataFrame:
 def spearman(df: DataFrame, variables: Sequence[tuple[str, Column]]) -> DataFrame:
     """Spearman correlation of every ordered pair of variables, diagonal included.
 
-    ``variables`` are (name, Column) pairs. Each variable is ranked with the
-    average rank of equal values: rows are counted per (variable, value) in
-    one aggregation, the counts of smaller values are summed by a window over
-    that small table, and each variable's rank table is joined back by value
-    (broadcast after a size check). rho is the Pearson correlation of the
-    ranks, all pairs in one aggregation pass; NaN when either variable is
-    constant.
+    ``variables`` are (name, Column) pairs; rows with a null in one of them are
+    left out. The rows are read once, to count those that agree in all
+    variables; for indicators and date parts that table stays small. Ranks,
+    with the average rank for equal values, and correlations come from it alone.
+    rho is the Pearson correlation of the ranks, all pairs in one aggregation
+    pass; NaN when either variable is constant.
     """
     names = [n for n, _ in variables]
-    wide = df.select(*[c.cast("double").alias(f"_v{i}") for i, (_, c) in enumerate(variables)])
-    stacked = wide.select(
-        F.inline(F.array(*[F.struct(F.lit(i).alias("var"), F.col(f"_v{i}").alias("value")) for i in range(len(names))]))
-    )
-    counts = stacked.groupBy("var", "value").agg(F.count(F.lit(1)).alias("cnt"))
-    before = Window.partitionBy("var").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.select(
-        "var", "value", (F.coalesce(F.sum("cnt").over(before), F.lit(0)) + (F.col("cnt") + 1) / 2.0).alias("rank")
+    values = F.array(*[c.cast("double") for _, c in variables])
+    alike = df.select(values.alias("values")).where(~F.exists("values", F.isnull)).groupBy("values").agg(F.count(F.lit(1)).alias("n"))
+    stacked = alike.select("values", "n", F.posexplode("values").alias("var", "value"))
+    counts = stacked.groupBy("var", "value").agg(F.sum("n").alias("cnt"))
+    upto = F.sum("cnt").over(Window.partitionBy("var").orderBy("value").rowsBetween(Window.unboundedPreceding, 0))
+    total = F.sum("cnt").over(Window.partitionBy("var"))
+    # Ranks less their mean, which is the same for every variable.
+    ranks = counts.select("var", "value", (upto - (F.col("cnt") - 1) / 2.0 - (total + 1) / 2.0).alias("rank"))
+    ranked = stacked.join(ranks, ["var", "value"]).groupBy("values", "n").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("var", "rank"))), lambda k: k["rank"]).alias("k")
     )
-    ranks = ranks.persist()
-    small = fits_broadcast(ranks)
-    ranked = wide
-    for i in range(len(names)):
-        table = ranks.where(F.col("var") == i).select(F.col("value").alias(f"_v{i}"), F.col("rank").alias(f"_k{i}"))
-        ranked = ranked.join(F.broadcast(table) if small else table, f"_v{i}", "left")
-    aggs = []
-    for i in range(len(names)):
-        aggs += [F.min(f"_k{i}").alias(f"_lo{i}"), F.max(f"_k{i}").alias(f"_hi{i}")]
-        aggs += [F.corr(f"_k{i}", f"_k{j}").alias(f"_r{i}_{j}") for j in range(i + 1, len(names))]
-    summary = ranked.agg(*aggs)
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    summary = ranked.agg(*[F.sum(F.col("n") * F.get("k", F.lit(i)) * F.get("k", F.lit(j))).alias(f"_s{i}_{j}") for i, j in pairs])
     cells = []
     for i, a in enumerate(names):
         for j, b in enumerate(names):
-            constant = (
-                F.col(f"_lo{i}").isNull() | (F.col(f"_lo{i}") == F.col(f"_hi{i}"))
-                | F.col(f"_lo{j}").isNull() | (F.col(f"_lo{j}") == F.col(f"_hi{j}"))
-            )
-            value = F.lit(1.0) if i == j else F.col(f"_r{min(i, j)}_{max(i, j)}")
-            rho = F.when(constant, F.lit(float("nan"))).otherwise(value).cast("double")
+            spread = F.col(f"_s{i}_{i}") * F.col(f"_s{j}_{j}")
+            value = F.lit(1.0) if i == j else F.col(f"_s{min(i, j)}_{max(i, j)}") / F.sqrt(spread)
+            rho = F.when(spread > 0, value).otherwise(F.lit(float("nan")))
             cells.append(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b"), rho.alias("rho")))
     return summary.select(F.inline(F.array(*cells)))

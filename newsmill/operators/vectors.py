@@ -23,8 +23,8 @@ SPLIT_SALT = ":42"
 FOLD_SALT = ":fold"
 TRAIN_BUCKETS = 70
 FOLDS = 5
-# Articles in one part of the vector table.
-PART_ROWS = 5000
+# Articles in one part of the vector table: few while the parts are few, so that small tables keep several cores busy.
+PART_ROWS, SMALL_PART_ROWS, SMALL_PARTS = 5000, 250, 32
 
 # Blocks of each named feature set, in slot order.
 FEATURE_SETS = {
@@ -72,7 +72,7 @@ class ArticleVectors:
         table = FT.subject_vectors(table, self.subjects)
         table = FT.date_vectors(table)
         # Parts depend on the number of articles alone, so that a seeded fit repeats under any session settings.
-        parts = 1 + self.articles // PART_ROWS
+        parts = max(1 + self.articles // PART_ROWS, min(SMALL_PARTS, self.articles // SMALL_PART_ROWS))
         ordered = table.drop("title_tokens").repartition(parts, "id", "copy").sortWithinPartitions("id", "copy")
         self.table = ordered.persist(StorageLevel.MEMORY_AND_DISK)
         self.table.count()

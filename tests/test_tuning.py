@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
-from newsmill.operators import classify, linear_grid
+from newsmill.operators import classify, linear_grid, packed_rows
 from newsmill.operators import metrics as M
 from newsmill.operators.packed_rows import pack_rows, sparse_vector, vector_entries
 
@@ -60,9 +60,10 @@ def test_logistic_grid_equals_single_fits(rows):
         assert scores[i, 2] == scores[i + 1, 2] == pytest.approx(single, abs=2e-3)
 
 
-def test_several_parts_give_the_weights_of_one(rows):
+def test_several_parts_give_the_weights_of_one(rows, monkeypatch):
     fits = [linear_grid.LinearFit(loss, 0.1, share, fold=0) for loss, share in (("logistic", 0.1), ("logistic", 0.0), ("hinge", 0.0))]
     one = pack_rows(rows, "features", "fake", "fold")
+    monkeypatch.setattr(packed_rows, "PART_ROWS", 140)
     three = pack_rows(rows.repartition(3), "features", "fake", "fold")
     assert (one.parts, three.parts) == (1, 3)
     for a, b in zip(linear_grid.fit_together(one, SLOTS, fits), linear_grid.fit_together(three, SLOTS, fits)):
