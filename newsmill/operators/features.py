@@ -3,9 +3,9 @@
 Everything has a long form (one row per article and non-zero feature), which
 is what SQL can check, and an MLlib vector form built from the same
 vocabularies, which is what the estimators take. Vocabularies are ordered by
-total count, highest first, ties by the term. Long forms keep every term. The
-vector forms, whose vocabularies are collected as model parameters, keep the
-``MAX_VOCAB`` most frequent terms.
+total count, highest first, ties by the term. Both forms keep every term: a
+vocabulary of up to ``MAX_VOCAB`` terms is sent to all tasks, and vectors over
+a larger one are put together by joins.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import global_rank
+from newsmill.operators.packed_rows import sparse_vector
 
 MAX_VOCAB = 262_144
 DATE_PARTS = ("year", "month", "day")
@@ -141,6 +142,26 @@ def count_vectors(tokens: DataFrame, col: str, terms: list[str], out: str) -> Da
     return model.transform(tokens)
 
 
+def joined_vectors(df: DataFrame, counts: DataFrame, vocab: DataFrame, size: int, out: str, keys: Sequence[str] = KEYS) -> DataFrame:
+    """Sparse count vectors made by joins, for a vocabulary of any length.
+
+    ``counts`` has keys, term and count; ``vocab`` has term and slot. Terms
+    outside the vocabulary are ignored; rows without terms get an empty vector.
+    """
+    numbered = lookup_join(counts, vocab.select("term", "slot"), "term")
+    entry = F.struct(F.col("slot").cast("int").alias("slot"), F.col("count").cast("double").alias("value"))
+    entries = numbered.groupBy(*keys).agg(F.array_sort(F.collect_list(entry)).alias("_entries"))
+    filled = F.coalesce("_entries", F.array().cast("array<struct<slot:int,value:double>>"))
+    return df.join(entries, list(keys), "left").withColumn(out, sparse_vector(size, filled["slot"], filled["value"])).drop("_entries")
+
+
+def vocabulary_vectors(df: DataFrame, col: str, vocab: DataFrame, size: int, out: str) -> DataFrame:
+    """Sparse term-count vectors of ``col`` over all ``size`` terms of a vocabulary."""
+    if size <= MAX_VOCAB:
+        return count_vectors(df, col, vocab_list(vocab) or ["\u0000"], out)
+    return joined_vectors(df, term_counts(df, col), vocab, size, out)
+
+
 def subject_vectors(df: DataFrame, subjects: list[str], out: str = "subject_vec") -> DataFrame:
     """One-hot subject vectors, one slot per known subject; unknown or null gives all zeros."""
     wrapped = df.withColumn("_subject_list", F.when(F.col("subject").isNull(), F.array().cast("array<string>"))

@@ -1,8 +1,7 @@
 """The prepared article vector table that clustering, topic models and classifiers share.
 
 Built once per job from the token table: sparse term-count vectors of title
-and text over their vocabularies (capped at ``MAX_VOCAB`` most frequent
-terms), text counts over the pruned vocabulary, the subject one-hot vector
+and text over their whole vocabularies, text counts over the pruned vocabulary, the subject one-hot vector
 (unknown subjects give all zeros), the ``[year, month, day]`` vector, and the
 stable train/test split and cross-validation fold of each article. The table
 is split by a hash of (id, copy) and sorted by it before it is persisted, so a
@@ -52,8 +51,8 @@ class ArticleVectors:
     def __init__(self, tokens: DataFrame, pruned: bool = True, min_df: float = 0.01, max_df: float = 0.9):
         self.tokens = tokens.persist(StorageLevel.MEMORY_AND_DISK)
         self.articles = self.tokens.count()
-        self.title_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "title_tokens"), FT.MAX_VOCAB))
-        self.text_terms = FT.vocab_list(FT.vocabulary(FT.term_totals(self.tokens, "text_tokens"), FT.MAX_VOCAB))
+        self.title_vocab = FT.vocabulary(FT.term_totals(self.tokens, "title_tokens"))
+        self.text_vocab = FT.vocabulary(FT.term_totals(self.tokens, "text_tokens"))
         index = FT.subject_index(self.tokens)
         self.subjects = FT.vocab_list(index, "subject", "index")
         self.pruned_terms: list[str] = []
@@ -65,8 +64,8 @@ class ArticleVectors:
             "id", "copy", "fake", "subject", "date", "title_tokens", "text_tokens",
             *FT.date_parts(F.col("date")), *split_columns(),
         )
-        table = FT.count_vectors(table, "title_tokens", self.title_terms or ["\u0000"], "title_vec")
-        table = FT.count_vectors(table, "text_tokens", self.text_terms or ["\u0000"], "text_vec")
+        table = FT.vocabulary_vectors(table, "title_tokens", self.title_vocab, self.title_vocab.count(), "title_vec")
+        table = FT.vocabulary_vectors(table, "text_tokens", self.text_vocab, self.text_vocab.count(), "text_vec")
         if pruned:
             table = FT.count_vectors(table, "text_tokens", self.pruned_terms or ["\u0000"], "pruned_vec")
         table = FT.subject_vectors(table, self.subjects)
@@ -81,18 +80,18 @@ class ArticleVectors:
     def with_features(self, feature_set: str, df: DataFrame | None = None, out: str = "features") -> DataFrame:
         return FT.assemble(self.table if df is None else df, FEATURE_SETS[feature_set], out)
 
-    def slot_names(self, feature_set: str) -> list[tuple[str, str]]:
-        """(block, name) of each slot of a feature set, in slot order."""
+    def slot_names(self, feature_set: str) -> DataFrame:
+        """Table (block, name, slot) of the slots of a feature set."""
+        def listed(names: list[str]) -> DataFrame:
+            return self.table.sparkSession.createDataFrame([*zip(names, range(len(names)))], "name string, position int")
+
         names = {
-            "title_vec": [("title", t) for t in self.title_terms],
-            "text_vec": [("text", t) for t in self.text_terms],
-            "subject_vec": [("subject", "subject=" + s) for s in self.subjects],
-            "date_vec": [("date", p) for p in FT.DATE_PARTS],
+            "title_vec": ("title", self.title_vocab.select(F.col("term").alias("name"), F.col("slot").alias("position"))),
+            "text_vec": ("text", self.text_vocab.select(F.col("term").alias("name"), F.col("slot").alias("position"))),
+            "subject_vec": ("subject", listed(["subject=" + s for s in self.subjects])),
+            "date_vec": ("date", listed(list(FT.DATE_PARTS))),
         }
-        out: list[tuple[str, str]] = []
-        for block in FEATURE_SETS[feature_set]:
-            out += names[block]
-        return out
+        return FT.slot_names([names[block] for block in FEATURE_SETS[feature_set]])
 
     def release(self) -> None:
         self.table.unpersist()

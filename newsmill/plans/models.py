@@ -8,13 +8,17 @@ rows.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import top_rank
+from newsmill.operators import backtest as B
 from newsmill.operators import classify as C
 from newsmill.operators import cluster as K
 from newsmill.operators import features as FT
@@ -302,15 +306,17 @@ def model_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the logistic and linear SVM models by feature name, ranked ascending, plus intercepts."""
     av = _vectors(spark, tables_dir)
     fitted, _ = _fit_models(av, "title_subject_date", ("logistic", "linear_svm"))
-    names = av.slot_names("title_subject_date")
     rows = []
     for m, f in fitted.items():
-        weights = f.coefficients.toArray().tolist()
-        order = sorted(range(len(weights)), key=lambda i: (weights[i], i))
-        rank = {slot: r + 1 for r, slot in enumerate(order)}
-        rows += [(m, i, names[i][1], float(w), rank[i]) for i, w in enumerate(weights)]
-        rows.append((m, None, "intercept", float(f.intercept), None))
-    return spark.createDataFrame(rows, "model string, slot int, name string, weight double, rank int")
+        weights = f.coefficients.toArray()
+        order = np.argsort(weights, kind="stable")
+        rank = np.empty(len(order), int)
+        rank[order] = np.arange(1, len(order) + 1)
+        rows.append(pd.DataFrame({"model": m, "slot": np.arange(len(order)), "weight": weights, "rank": rank}))
+    slots = spark.createDataFrame(pd.concat(rows), "model string, slot int, weight double, rank int")
+    named = slots.join(av.slot_names("title_subject_date"), "slot").select("model", "slot", "name", "weight", "rank")
+    intercepts = [(m, None, "intercept", float(f.intercept), None) for m, f in fitted.items()]
+    return named.unionByName(spark.createDataFrame(intercepts, named.schema))
 
 
 def _feature_set_predictions(av: ArticleVectors) -> DataFrame:
@@ -354,6 +360,29 @@ def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.metrics_report(tagged, ["source"])
 
 
+def classifier_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy and AUC per quarter of a logistic model trained on all earlier articles; writes the predictions."""
+    history = B.History(inputs.tokens(spark, tables_dir))
+
+    def predict(quarter):
+        train, test = history.before(quarter), history.of(quarter)
+        fitted = C.estimator("logistic").fit(train)
+        return C.predictions(fitted, "logistic", test).select(F.lit(quarter).alias("quarter"), "*")
+
+    parts = _fit_concurrently(spark, {q: (lambda q=q: predict(q)) for q in history.testable()})
+    empty = spark.createDataFrame([], "quarter date, id bigint, copy int, label int, prediction int, score double")
+    path = table_path(spark, "classifier_backtest", "predictions", tables_dir)
+    preds = write_and_read(reduce(DataFrame.unionByName, parts.values(), empty), path)
+    tested = preds.groupBy("quarter").agg(
+        F.count(F.lit(1)).alias("test_articles"), F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy")
+    )
+    auc = M.areas(M.threshold_points(preds, "score", ["quarter"]), ["quarter"]).select("quarter", "auc")
+    trained = spark.createDataFrame([(q, history.articles_before(q)) for q in parts], "quarter date, train_articles bigint")
+    return trained.join(tested, "quarter").join(auc, "quarter", "left").select(
+        "quarter", "train_articles", "test_articles", "accuracy", "auc"
+    )
+
+
 def cv_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean five-fold AUC of every grid point of every classifier (169 points)."""
     av = _vectors(spark, tables_dir)
