@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.clustering import BisectingKMeans, KMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
@@ -77,42 +78,25 @@ def nearest_centres(
     article, including articles without terms. order lists the groups by
     preference for ties (distance within ``rel_tol`` relative).
 
-    Squared distance = |x|^2 + |c|^2 - 2 x.c. The dot products come from a
-    join on term with the centre table (broadcast after a size check), so
-    only centres sharing a term with an article are paired with it; the best
-    centre sharing no term is the first in (|c|^2, preference) order that is
-    not among those, picked from a small literal list.
+    Squared distance = |x|^2 + |c|^2 - 2 x.c. Each term carries its weight in
+    every centre as one array, so the products with all centres are added up in
+    one pass over the counts, with partial sums before the shuffle.
     """
-    size = members.groupBy(group_col).agg(F.count(F.lit(1)).alias("_n"))
-    centre = counts.join(members, list(keys)).groupBy(group_col, "term").agg(F.sum("count").alias("_s"))
-    centre = lookup_join(centre, size, group_col).select(group_col, "term", (F.col("_s") / F.col("_n")).alias("c"))
-    norms = centre.groupBy(group_col).agg(F.sum(F.col("c") * F.col("c")).alias("cc"))
-    all_groups = size.join(norms, group_col, "left").select(group_col, F.coalesce("cc", F.lit(0.0)).alias("cc")).collect()
-    rank_of = {g: i for i, g in enumerate(order)}
-    listed = sorted(((r["cc"], rank_of[r[group_col]], r[group_col]) for r in all_groups))
-    dots = lookup_join(counts, centre, "term").groupBy(*keys, group_col).agg(F.sum(F.col("count") * F.col("c")).alias("xc"))
-    norm_lookup = F.create_map(*[x for cc, _, g in listed for x in (F.lit(g), F.lit(cc))])
-    pref_lookup = F.create_map(*[x for _, i, g in listed for x in (F.lit(g), F.lit(i))])
-    touched = dots.select(
-        *keys,
-        F.struct(
-            (F.element_at(norm_lookup, F.col(group_col)) - 2 * F.col("xc")).alias("v"),
-            F.element_at(pref_lookup, F.col(group_col)).alias("p"),
-            F.col(group_col).alias("g"),
-        ).alias("cand"),
-    ).groupBy(*keys).agg(F.collect_list("cand").alias("_cands"))
-    xx = counts.groupBy(*keys).agg(F.sum(F.col("count") * F.col("count")).alias("xx"))
-    ordered = F.array(*[F.struct(F.lit(cc).alias("v"), F.lit(i).alias("p"), F.lit(g).alias("g")) for cc, i, g in listed])
-    base = members.select(*keys).join(xx, list(keys), "left").join(touched, list(keys), "left")
-    cands = F.coalesce("_cands", F.array().cast("array<struct<v:double,p:int,g:string>>"))
-    untouched = F.filter(ordered, lambda c: ~F.exists(cands, lambda t: t["g"] == c["g"]))
-    pool = F.concat(cands, F.slice(untouched, 1, 1))
-    best_v = F.array_min(F.transform(pool, lambda c: c["v"]))
-    xx_col = F.coalesce("xx", F.lit(0.0))
-    scale = F.greatest(F.abs(best_v + xx_col), F.lit(1e-300))
-    close = F.filter(pool, lambda c: (c["v"] - best_v) <= F.lit(rel_tol) * scale)
-    chosen = F.array_min(F.transform(close, lambda c: F.struct(c["p"].alias("p"), c["g"].alias("g"), c["v"].alias("v"))))
-    picked = base.select(*keys, xx_col.alias("_xx"), chosen.alias("_c"))
-    return picked.select(
-        *keys, F.col("_c.g").alias("center"), F.greatest(F.col("_xx") + F.col("_c.v"), F.lit(0.0)).alias("distance")
+    sizes = dict(members.groupBy(group_col).count().collect())
+    in_group = [F.sum(F.when(F.col(group_col) == g, F.col("count")).otherwise(0)) / F.lit(sizes[g]) for g in order]
+    centres = counts.join(members, list(keys)).groupBy("term").agg(F.array(*in_group).alias("_c"))
+    centres = centres.persist(StorageLevel.MEMORY_AND_DISK)
+    norms = centres.agg(*[F.sum(F.get("_c", F.lit(i)) * F.get("_c", F.lit(i))) for i in range(len(order))]).first()
+    products = [F.sum(F.col("count") * F.get("_c", F.lit(i))) for i in range(len(order))]
+    summed = lookup_join(counts, centres, "term").groupBy(*keys).agg(
+        F.sum(F.col("count") * F.col("count")).cast("double").alias("_xx"), F.array(*products).alias("_xc")
     )
+    distances = F.array(*[
+        F.greatest(F.coalesce(F.col("_xx") - 2 * F.get("_xc", F.lit(i)), F.lit(0.0)) + F.lit(norm or 0.0), F.lit(0.0))
+        for i, norm in enumerate(norms)
+    ])
+    measured = members.select(*keys).join(summed, list(keys), "left").select(*keys, distances.alias("_d"))
+    least = F.array_min("_d")
+    chosen = F.array_position(F.transform("_d", lambda d: d - least <= F.lit(rel_tol) * least), True).cast("int") - 1
+    names = F.array(*map(F.lit, order))
+    return measured.select(*keys, F.get(names, chosen).alias("center"), F.get("_d", chosen).alias("distance"))

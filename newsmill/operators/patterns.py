@@ -9,8 +9,10 @@ as exact integer fractions.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator, Sequence
 from fractions import Fraction
 
+import pandas as pd
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +20,9 @@ from pyspark.sql import functions as F
 from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import global_rank
 
+# The most rules that are sent to all tasks.
+TREE_RULES = 200_000
+
 
 def min_count(percent: int, baskets: int) -> int:
     """ceil(percent * baskets / 100) in integer arithmetic."""
@@ -71,24 +76,65 @@ def rules_from_sets(sets: DataFrame, baskets: int, min_confidence: float = 0.6)
 def rule_predictions(baskets: DataFrame, rules: DataFrame, keys=("id", "copy")) -> DataFrame:
     """Per basket: consequents of every rule whose antecedent lies in the basket, minus its items.
 
-    Rules are exploded by antecedent word and joined with the basket words;
-    a rule fires for a basket when all its antecedent words matched.
+    Up to ``TREE_RULES`` rules are sent to all tasks as a prefix tree of their
+    antecedents, which is walked along the words of each basket. More rules
+    are joined with the basket words.
     """
+    listed = rules.select(F.array_sort("antecedent").alias("words"), F.col("consequent")[0].alias("word"))
+    rows = listed.limit(TREE_RULES + 1).collect()
+    if len(rows) > TREE_RULES:
+        predicted = _joined_predictions(baskets, rules, keys)
+    else:
+        tree = baskets.sparkSession.sparkContext.broadcast(rule_tree(rows))
+        known = sorted({word for row in rows for word in row["words"]})
+
+        @F.pandas_udf("array<string>")
+        def walk(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            for words in batches:
+                yield words.map(lambda some: sorted(predicted_words(tree.value, sorted(some))))
+
+        useful = F.array_intersect("items", F.lit(known) if known else F.array().cast("array<string>"))
+        predicted = baskets.select(*keys, "items", walk(useful).alias("_pred"))
+    new = F.array_except(F.coalesce("_pred", F.array().cast("array<string>")), F.col("items"))
+    return predicted.select(*keys, "items", F.array_sort(new).alias("prediction"))
+
+
+def rule_tree(rules: Iterable[tuple[Sequence[str], str]]) -> dict:
+    """Prefix tree of sorted antecedents; the words that a path predicts are listed under ``None``.
+
+    A rule is left out where a rule with fewer of its words predicts the same.
+    """
+    root: dict = {}
+    for words, predicted in sorted(((sorted(words), word) for words, word in rules), key=lambda rule: len(rule[0])):
+        if predicted in predicted_words(root, words):
+            continue
+        node = root
+        for word in words:
+            node = node.setdefault(word, {})
+        node.setdefault(None, []).append(predicted)
+    return root
+
+
+def predicted_words(tree: dict, words: Sequence[str]) -> set[str]:
+    """What the rules in the tree predict for sorted words."""
+    found, open_nodes = set(), [(tree, 0)]
+    while open_nodes:
+        node, start = open_nodes.pop()
+        found.update(node.get(None, ()))
+        open_nodes += [(node[words[at]], at + 1) for at in range(start, len(words)) if words[at] in node]
+    return found
+
+
+def _joined_predictions(baskets: DataFrame, rules: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Baskets with the words that rules predict; a rule holds where all its antecedent words matched."""
     rule_words = rules.select(
         F.col("antecedent").alias("_rule"), F.col("consequent")[0].alias("_c"),
         F.size("antecedent").alias("_k"), F.explode("antecedent").alias("_w"),
     )
-    basket_words = baskets.select(*keys, F.explode("items").alias("_w"))
-    matched = lookup_join(basket_words, rule_words, "_w")
-    fired = matched.groupBy(*keys, "_rule", "_k", "_c").agg(F.count(F.lit(1)).alias("_hits")).where(
-        F.col("_hits") == F.col("_k")
-    )
-    predicted = fired.groupBy(*keys).agg(F.collect_set("_c").alias("_pred"))
-    out = baskets.join(predicted, list(keys), "left")
-    return out.select(
-        *keys, "items",
-        F.array_sort(F.array_except(F.coalesce("_pred", F.array().cast("array<string>")), F.col("items"))).alias("prediction"),
-    )
+    matched = lookup_join(baskets.select(*keys, F.explode("items").alias("_w")), rule_words, "_w")
+    hits = matched.groupBy(*keys, "_rule", "_k", "_c").agg(F.count(F.lit(1)).alias("_hits"))
+    fired = hits.where(F.col("_hits") == F.col("_k"))
+    return baskets.join(fired.groupBy(*keys).agg(F.collect_set("_c").alias("_pred")), list(keys), "left")
 
 
 def ranked_rule_counts(rules: DataFrame, side: str) -> DataFrame:

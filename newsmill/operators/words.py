@@ -8,6 +8,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import global_rank, top_rank
 from newsmill.functions.text import drop_words, empty_tokens, split_words
 from newsmill.sources.articles import small_word_list
@@ -151,3 +152,38 @@ def vocab_stats(tokens: DataFrame, col: str = "text_tokens") -> DataFrame:
             F.coalesce("empty_articles", F.lit(0)).cast("bigint").alias("empty_articles"),
         )
     )
+
+
+def distinctive_words(tokens: DataFrame, col: str = "text_tokens") -> DataFrame:
+    """How strongly the presence of each word separates fake from true articles.
+
+    chi2 is the chi-squared statistic of the word's presence against the class,
+    without correction; ``leaning`` names the class with the larger share of
+    articles that hold the word.
+    """
+    classes = tokens.agg(F.count_if(F.col("fake") == 1).alias("_f"), F.count_if(F.col("fake") == 0).alias("_t"))
+    held = tokens.select("fake", F.explode(F.array_distinct(col)).alias("word")).groupBy("word").agg(
+        F.count_if(F.col("fake") == 1).alias("fake_articles"), F.count_if(F.col("fake") == 0).alias("true_articles")
+    )
+    f, t, fakes, trues = (F.col(c).cast("double") for c in ("fake_articles", "true_articles", "_f", "_t"))
+    # Whole numbers tell exactly whether the shares are equal.
+    ahead = F.col("fake_articles").cast("decimal(19,0)") * F.col("_t") - F.col("true_articles").cast("decimal(19,0)") * F.col("_f")
+    spread = fakes * trues * (f + t) * (fakes + trues - f - t)
+    chi2 = F.when(spread > 0, (fakes + trues) * F.pow(ahead.cast("double"), F.lit(2.0)) / spread).otherwise(F.lit(0.0))
+    leaning = F.when((fakes == 0) | (trues == 0), None).when(ahead > 0, "fake").when(ahead < 0, "true")
+    return held.crossJoin(F.broadcast(classes)).select("word", "fake_articles", "true_articles", chi2.alias("chi2"), leaning.alias("leaning"))
+
+
+def article_keywords(tokens: DataFrame, k: int = 10, col: str = "text_tokens", keys: Sequence[str] = ("id", "copy")) -> DataFrame:
+    """The k words that set each article apart: frequent in it and held by few other articles.
+
+    score = n ln((N + 1) / (df + 1)), to nine decimals, for a word with n
+    occurrences in the article and held by df of N articles; equal scores go by word.
+    """
+    articles = tokens.count()
+    counts = tokens.select(*keys, F.explode(col).alias("word")).groupBy(*keys, "word").agg(F.count(F.lit(1)).alias("n"))
+    holders = tokens.select(F.explode(F.array_distinct(col)).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("df"))
+    rarity = holders.select("word", F.log(F.lit(articles + 1.0) / (F.col("df") + 1)).alias("_rarity"))
+    scored = lookup_join(counts, rarity, "word").select(*keys, "word", "n", F.round(F.col("n") * F.col("_rarity"), 9).alias("score"))
+    ranked = top_rank(scored, [F.desc("score"), F.asc("word")], k, by=keys)
+    return ranked.select(*keys, F.col("rank").cast("int").alias("rank"), "word", "n", "score")

@@ -12,6 +12,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
@@ -129,10 +130,10 @@ def silhouette_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def nearest_center(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest subject centre (mean pruned text vector) of every cleaned article."""
-    toks = inputs.tokens(spark, tables_dir)
+    toks = inputs.tokens(spark, tables_dir).select("id", "copy", "subject", "text_tokens").persist(StorageLevel.MEMORY_AND_DISK)
     articles = toks.count()
     pruned = FT.pruned_terms(FT.term_totals(toks, "text_tokens"), articles).select("term")
-    counts = lookup_join(FT.term_counts(toks, "text_tokens"), pruned, "term", "left_semi")
+    counts = lookup_join(FT.term_counts(toks, "text_tokens"), pruned, "term", "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
     order = FT.vocab_list(FT.subject_index(toks), "subject", "index")
     return K.nearest_centres(counts, toks.select("id", "copy", "subject"), "subject", order)
 

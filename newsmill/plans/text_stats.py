@@ -1,7 +1,8 @@
 """Word statistics jobs over the text tokens of the cleaned articles.
 
-Repeated articles count each time they occur, so none of these jobs needs
-the article key: they tokenise the cleaned rows and aggregate directly.
+Repeated articles count each time they occur, so only ``article_keywords``,
+which reports single articles, needs the article key: the other jobs tokenise
+the cleaned rows and aggregate directly.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from newsmill.operators import words as W
 from newsmill.plans import inputs
-from newsmill.plans.sql_common import CLEAN_TEXT_WORDS
+from newsmill.plans.sql_common import CLEAN_TEXT_WORDS, CORE_STOPWORDS, KEYED, LABELLED, clean, token_split, with_clauses
 
 
 def word_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,6 +54,16 @@ def vocab_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return W.vocab_stats(inputs.tokens(spark, tables_dir, with_keys=False))
 
 
+def distinctive_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How strongly the presence of each text word separates fake from true articles."""
+    return W.distinctive_words(inputs.tokens(spark, tables_dir, with_keys=False).select("fake", "text_tokens"))
+
+
+def article_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten words that set each cleaned article apart from the others."""
+    return W.article_keywords(inputs.tokens(spark, tables_dir).select("id", "copy", "text_tokens"), 10)
+
+
 # Reference SQL (DuckDB) of the results above, used by the tests.
 
 WORD_COUNT_SQL = CLEAN_TEXT_WORDS + """
@@ -108,3 +119,30 @@ SELECT s.scope, count(*) AS articles, sum(k) AS tokens, coalesce(max(v.v), 0) AS
        count(*) FILTER (WHERE k = 0) AS empty_articles
 FROM scoped s LEFT JOIN vocab v USING (scope) GROUP BY s.scope
 """
+
+DISTINCTIVE_WORDS_SQL = CLEAN_TEXT_WORDS + """,
+n AS (SELECT count(*) FILTER (WHERE fake = 1)::DOUBLE AS f_all, count(*) FILTER (WHERE fake = 0)::DOUBLE AS t_all FROM numbered),
+held AS (
+  SELECT word, count(DISTINCT _r) FILTER (WHERE fake = 1) AS f, count(DISTINCT _r) FILTER (WHERE fake = 0) AS t
+  FROM words GROUP BY word
+),
+spread AS (SELECT *, f_all * t_all * (f + t) * (f_all + t_all - f - t) AS s, f * t_all - t * f_all AS ahead FROM held, n)
+SELECT word, f AS fake_articles, t AS true_articles, CASE WHEN s = 0 THEN 0 ELSE (f_all + t_all) * ahead * ahead / s END AS chi2,
+       CASE WHEN f_all = 0 OR t_all = 0 THEN NULL WHEN ahead > 0 THEN 'fake' WHEN ahead < 0 THEN 'true' END AS leaning
+FROM spread
+"""
+
+ARTICLE_KEYWORDS_SQL = with_clauses(LABELLED, KEYED, clean("keyed", keys=True)) + f""",
+words AS (
+  SELECT id, copy, w AS word FROM (SELECT id, copy, unnest({token_split('text')}) AS w FROM clean)
+  WHERE length(w) > 0 AND w NOT IN {CORE_STOPWORDS}
+),
+counts AS (SELECT id, copy, word, count(*) AS n FROM words GROUP BY id, copy, word),
+holders AS (SELECT word, count(*) AS df FROM counts GROUP BY word),
+scored AS (
+  SELECT id, copy, word, n, round(n * ln(((SELECT count(*) FROM clean) + 1.0::DOUBLE) / (df + 1)), 9) AS score
+  FROM counts JOIN holders USING (word)
+)
+SELECT id, copy, CAST(row_number() OVER (PARTITION BY id, copy ORDER BY score DESC, word) AS INTEGER) AS rank, word, n, score
+FROM scored QUALIFY rank <= 10
+"""

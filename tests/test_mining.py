@@ -66,6 +66,18 @@ def test_sets_and_rules_match_brute_force(spark):
         assert preds[i] == fired
 
 
+def test_many_rules_predict_as_few_do(spark, monkeypatch):
+    # Made-up baskets and rules for the test; one rule has all words of another and predicts the same.
+    baskets = spark.createDataFrame([(1, 1, ["a", "b", "d"]), (2, 1, ["b"]), (3, 1, []), (4, 1, ["a", "c"])], "id bigint, copy int, items array<string>")
+    rules = [(["a"], ["c"]), (["a", "b"], ["c"]), (["b", "d"], ["é"]), (["b", "d"], ["a"]), (["b"], ["d"])]
+    table = spark.createDataFrame(rules, "antecedent array<string>, consequent array<string>")
+    want = {1: ["c", "é"], 2: ["d"], 3: [], 4: []}
+    assert {r["id"]: r["prediction"] for r in PT.rule_predictions(baskets, table).collect()} == want
+    monkeypatch.setattr(PT, "TREE_RULES", 2)
+    assert {r["id"]: r["prediction"] for r in PT.rule_predictions(baskets, table).collect()} == want
+    assert all(r["prediction"] == [] for r in PT.rule_predictions(baskets, table.limit(0)).collect())
+
+
 def test_top_sets_keep_ties(spark):
     df = spark.createDataFrame([([str(i)], 5 if i < 12 else 1) for i in range(20)], "items array<string>, freq bigint")
     top = PT.top_sets(df, 10).collect()
