@@ -30,9 +30,10 @@ from newsmill.functions.ranking import top_rank
 from newsmill.operators.clean import recode_subject
 from newsmill.operators.words import add_tokens, word_counts
 from newsmill.plans import inputs
-from newsmill.session import table_path
+from newsmill.session import new_run_id, table_path
 from newsmill.sources.feed import FEED_COLUMNS, VERSION_KEY, is_late, quarantine_reason, stream_feed
 from newsmill.sources.sinks import latest_version, publish_version, read_latest
+from newsmill.streaming.corrections import CORRECTIONS, corrections
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -46,9 +47,12 @@ def job_folder(job: str, tables_dir: str) -> str:
 
 def run_feed_stream(spark: SparkSession, tables_dir: str, job: str, step: BatchStep, files_per_batch: int | None = None) -> None:
     """Stream the de-duplicated feed versions through ``step`` until all arrived files are done."""
-    versions = stream_feed(spark, tables_dir, files_per_batch).dropDuplicates(list(VERSION_KEY))
+    _run_stream(spark, stream_feed(spark, tables_dir, files_per_batch).dropDuplicates(list(VERSION_KEY)), job, step)
+
+
+def _run_stream(spark: SparkSession, rows: DataFrame, job: str, step: BatchStep, mode: str = "append") -> None:
     query = (
-        versions.writeStream.foreachBatch(step)
+        rows.writeStream.outputMode(mode).foreachBatch(step)
         .option("checkpointLocation", table_path(spark, job, "_checkpoint"))
         .trigger(availableNow=True)
         .start()
@@ -133,6 +137,39 @@ def feed_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read_batches(spark, job, "quarantine", "feed_id bigint, received_at timestamp, outlet string, reason string")
 
 
+def feed_correction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every corrected version of a feed article with the columns that differ from the version before it."""
+    job = job_folder("feed_correction_log", tables_dir)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        _write_batch(batch.withColumn("found_in", F.lit(batch_id)), spark, job, "corrections", batch_id)
+
+    _run_stream(spark, corrections(stream_feed(spark, tables_dir)), job, step, "update")
+    found = _read_batches(spark, job, "corrections", CORRECTIONS + ", found_in bigint")
+    last = found.groupBy("feed_id", "received").agg(F.max_by(F.struct("outlet", "previous", "changed"), "found_in").alias("c"))
+    return last.select(
+        "feed_id", F.timestamp_micros("received").alias("received_at"), "c.outlet", F.timestamp_micros("c.previous").alias("previous_at"), "c.changed"
+    )
+
+
+def feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Versions per outlet and UTC publication month, and how many of them came too late for the daily counts.
+
+    Every batch writes its own counts, which a replay of the batch replaces; the result is their sum.
+    """
+    job = job_folder("feed_late_arrivals", tables_dir)
+    keys = ("outlet", "month")
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        dated = batch.where(F.col("published_at").isNotNull()).withColumn("month", F.trunc(utc_day("published_at"), "month"))
+        late = F.count_if(is_late(F.col("published_at"), F.col("received_at")))
+        _write_batch(dated.groupBy(*keys).agg(F.count(F.lit(1)).alias("versions"), late.alias("late")), spark, job, "counts", batch_id)
+
+    run_feed_stream(spark, tables_dir, job, step)
+    counts = _read_batches(spark, job, "counts", "outlet string, month date, versions bigint, late bigint")
+    return counts.groupBy(*keys).agg(F.sum("versions").alias("versions"), F.sum("late").alias("late"))
+
+
 # Classifier of feed versions ------------------------------------------------------
 
 
@@ -189,10 +226,18 @@ def _scores(model: PipelineModel, clean_versions: DataFrame, stopwords: DataFram
     )
 
 
+def _saved_classifier(spark: SparkSession, tables_dir: str, job: str) -> str:
+    """Folder of the job's classifier, trained on the first run only, so that a restart goes on with the same scores."""
+    log = table_path(spark, job, "trained_models")
+    if latest_version(spark, log) is None:
+        path = table_path(spark, job, f"model-{new_run_id()}")
+        train_feed_classifier(spark, tables_dir, path)
+        publish_version(spark.createDataFrame([(path,)], "path string"), log)
+    return read_latest(spark, log).first()["path"]
+
+
 def _classify(spark: SparkSession, tables_dir: str, job: str, extra: BatchStep | None = None) -> None:
-    model_path = table_path(spark, job, "model")
-    train_feed_classifier(spark, tables_dir, model_path)
-    model = PipelineModel.load(model_path)
+    model = PipelineModel.load(_saved_classifier(spark, tables_dir, job))
     stopwords = inputs.core_stopwords(spark, tables_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
@@ -358,3 +403,23 @@ SELECT day, CAST(rank AS INTEGER) AS rank, word, n FROM (
   SELECT *, row_number() OVER (PARTITION BY day ORDER BY n DESC, word) AS rank FROM c
 ) WHERE rank <= 10
 """
+
+FEED_CORRECTION_LOG_SQL = _VERSIONS + """,
+w AS (
+  SELECT *, lag(received_at) OVER o AS previous_at, lag(outlet) OVER o AS _outlet, lag(published_at) OVER o AS _published_at,
+         lag(title) OVER o AS _title, lag(text) OVER o AS _text, lag(subject) OVER o AS _subject
+  FROM v WINDOW o AS (PARTITION BY feed_id ORDER BY received_at)
+)
+SELECT feed_id, received_at, outlet, previous_at, list_filter([
+  CASE WHEN outlet IS DISTINCT FROM _outlet THEN 'outlet' END,
+  CASE WHEN published_at IS DISTINCT FROM _published_at THEN 'published_at' END,
+  CASE WHEN title IS DISTINCT FROM _title THEN 'title' END,
+  CASE WHEN text IS DISTINCT FROM _text THEN 'text' END,
+  CASE WHEN subject IS DISTINCT FROM _subject THEN 'subject' END], lambda c: c IS NOT NULL) AS changed
+FROM w WHERE previous_at IS NOT NULL
+"""
+
+FEED_LATE_ARRIVALS_SQL = _VERSIONS + f"""
+SELECT outlet, CAST(date_trunc('month', published_at) AS DATE) AS month, count(*) AS versions, count(*) FILTER (WHERE {_LATE}) AS late
+FROM v WHERE published_at IS NOT NULL GROUP BY ALL
+"""

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
+from newsmill.sources.feed import FEED_SCHEMA
 from newsmill.streaming import feed_jobs as S
 from tests.oracle import assert_same
 
@@ -13,6 +16,8 @@ CASES = [
     (S.feed_upsert_latest, S.FEED_UPSERT_LATEST_SQL),
     (S.feed_outlet_daily_counts, S.FEED_OUTLET_DAILY_COUNTS_SQL),
     (S.feed_word_trends, S.FEED_WORD_TRENDS_SQL),
+    (S.feed_correction_log, S.FEED_CORRECTION_LOG_SQL),
+    (S.feed_late_arrivals, S.FEED_LATE_ARRIVALS_SQL),
 ]
 
 
@@ -30,7 +35,31 @@ def test_rerun_neither_loses_nor_repeats(spark, sf01):
 def test_classifier_scores_every_clean_version(spark, sf01):
     scores = S.feed_classify_stream(spark, sf01)
     rows = scores.collect()
+    job = S.job_folder("feed_classify_stream", sf01)
+    assert S._saved_classifier(spark, sf01, job) == S._saved_classifier(spark, sf01, job)
     assert len(rows) == len({(r["feed_id"], r["received_at"]) for r in rows})
     assert all(0.0 <= r["score"] <= 1.0 and r["prediction"] == int(r["score"] >= 0.5) for r in rows)
     share = S.feed_fake_share_by_outlet(spark, sf01).collect()
     assert all(0.0 <= r["share"] <= 1.0 and r["flagged"] <= r["articles"] for r in share)
+
+
+def _day(number: int) -> dt.datetime:
+    return dt.datetime(2017, 3, number, 12)
+
+
+def test_versions_that_arrive_between_runs_take_their_place(spark, tmp_path):
+    """Each run goes on where the one before stopped, also with versions that are older than those it knows."""
+    # Made-up feed rows for the test: a first delivery, then a version between the two known ones and a repeated delivery.
+    first = (7, "Outlet", _day(1), _day(1), "Title", "text", None)
+    last = (7, "Outlet", _day(1), _day(9), "New title", "text", "News")
+    between = (7, "Other", None, _day(7), "New title", "text", None)
+
+    def deliver(*rows):
+        spark.createDataFrame(rows, FEED_SCHEMA).coalesce(1).write.mode("append").parquet(f"{tmp_path}/article_feed.parquet")
+        log = {r["received_at"].day: (r["previous_at"].day, r["outlet"], r["changed"]) for r in S.feed_correction_log(spark, str(tmp_path)).collect()}
+        return log, [tuple(r)[2:] for r in S.feed_late_arrivals(spark, str(tmp_path)).collect()]
+
+    assert deliver(last, first) == ({9: (1, "Outlet", ["title", "subject"])}, [(2, 1)])
+    log, late = deliver(between, first)
+    assert log == {7: (1, "Other", ["outlet", "published_at", "title"]), 9: (7, "Outlet", ["outlet", "published_at", "subject"])}
+    assert late == [(2, 1)]
