@@ -17,6 +17,7 @@ for the search of terms, and few documents have any.
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable
 from functools import reduce
 
@@ -58,22 +59,31 @@ def _valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is worked out once, however often ``use`` names it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def _running(values: Column, size: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """Each element joined with all before it. Every pass doubles how many are joined, so n elements take about log n passes."""
+    distances = F.filter(F.array(*[F.lit(1 << bit) for bit in range(31)]), lambda distance: distance < size)
+    one_pass = lambda done, distance: F.transform(done, lambda value, at: join(value, F.coalesce(F.get(done, at - distance), F.lit(0))))
+    return F.aggregate(distances, values, one_pass)
+
+
 def _located(text: Column, pattern: str, kind: int, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
     """All wanted matches of a pattern with their places: lengths of the matches and of what lies between them, summed up."""
-    pairs = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
-    span = lambda start, value: F.struct(
-        start.alias("start"), F.lit(kind).alias("kind"), (start + F.length(value)).alias("end"), value.alias("value")
+    zipped = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match"))
+    lengths = lambda pairs: F.transform(pairs, lambda pair: F.length(pair["gap"]) + F.length(pair["match"]))
+    span = lambda value, end: F.struct(
+        (end - F.length(value)).alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value")
     )
-    step = lambda done, pair: F.when(pair["match"].isNull(), done).otherwise(
-        F.struct(
-            (done["at"] + F.length(pair["gap"]) + F.length(pair["match"])).alias("at"),
-            F.when(wanted(pair["match"]), F.concat(done["spans"], F.array(span(done["at"] + F.length(pair["gap"]), pair["match"]))))
-            .otherwise(done["spans"])
-            .alias("spans"),
-        )
+    spans = lambda pairs, ends: F.transform(pairs, lambda pair, at: span(pair["match"], F.get(ends, at)))
+    found = _let(
+        F.filter(zipped, lambda pair: pair["match"].isNotNull()),
+        lambda pairs: _let(_running(lengths(pairs), F.size(pairs), operator.add), lambda ends: spans(pairs, ends)),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(SPAN).alias("spans"))
-    return F.aggregate(pairs, start, step, lambda done: done["spans"])
+    return F.filter(found, lambda span: wanted(span["value"]))
 
 
 def personal_spans(text: Column) -> Column:
@@ -147,26 +157,29 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 def mask_personal_data(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id") -> DataFrame:
     """The input table with every span of personal data replaced by its kind, as in ``<email>``.
 
-    Spans that overlap give one mark. Rows, columns and all other text stay as they are.
+    Spans that overlap give one mark. Rows, columns of any name and all other text stay as they are.
     """
     found = find_personal_data(docs, id_col, text_col).where("key is not null")
-    spans = found.groupBy("key").agg(F.first("spans").alias("_spans")).withColumnRenamed("key", "_key")
-    text = F.col(text_col)
-    any_hint = reduce(lambda a, b: a | b, (text.rlike(hint) for hint in HINTS.values()))
+    spans = found.groupBy("key").agg(F.first("spans").alias("spans"))
+    any_hint = reduce(lambda a, b: a | b, (F.col(text_col).rlike(hint) for hint in HINTS.values()))
     hinted = F.coalesce(any_hint, F.lit(False))
+    # The input row is kept as one value, so that its columns can have any names.
+    rows = docs.where(hinted).select(F.struct(*docs.columns).alias("row"), _text_key(F.col(text_col)).alias("key"))
+    text = F.col("row")[text_col]
     kinds = F.array(*[F.lit(f"<{kind}>") for kind in KINDS])
-    step = lambda done, s: F.when(
-        s["start"] >= done["at"],
-        F.struct(
-            s["end"].alias("at"),
-            F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.get(kinds, s["kind"])).alias("out"),
-        ),
-    ).otherwise(F.struct(F.greatest(done["at"], s["end"]).alias("at"), done["out"].alias("out")))
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    end = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    masked = F.when(F.col("_spans").isNull(), text).otherwise(F.aggregate("_spans", start, step, end))
-    marked = lookup_join(docs.where(hinted).withColumn("_key", _text_key(text)), spans, "_key", "left")
-    return marked.withColumn(text_col, masked).select(docs.columns).unionByName(docs.where(~hinted))
+    # A mark goes where a span starts after all earlier ones have ended.
+    ended = lambda ends, at: F.coalesce(F.get(ends, at - 1), F.lit(0))
+    piece = lambda span, before: F.when(
+        span["start"] >= before, F.concat(F.substring(text, before + 1, span["start"] - before), F.get(kinds, span["kind"]))
+    )
+    pieces = lambda ends: F.concat(
+        F.transform("spans", lambda span, at: piece(span, ended(ends, at))),
+        F.array(F.substring(text, ended(ends, F.size(ends)) + 1, F.length(text))),
+    )
+    last_ends = _running(F.col("spans")["end"], F.size("spans"), F.greatest)
+    masked = F.when(F.col("spans").isNull(), text).otherwise(F.array_join(_let(last_ends, pieces), ""))
+    columns = [(masked if name == text_col else F.col("row")[name]).alias(name) for name in docs.columns]
+    return lookup_join(rows, spans, "key", "left").select(columns).unionByName(docs.where(~hinted))
 
 
 def _listed(spans: Column) -> Column:

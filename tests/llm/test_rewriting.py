@@ -62,6 +62,17 @@ def test_terms_that_reveal_are_masked_only_in_texts_with_the_value(spark):
     assert personal_data.mask_personal_data(docs.limit(0)).count() == 0
 
 
+def test_long_texts_and_all_column_names_are_masked(spark):
+    # Made-up addresses for the test: very many in one text, and columns with names that the operator might use itself.
+    text = " ".join(f"é{i} u{i}@example.com" for i in range(8000))
+    row = (1, text, "a", "b", "c", "d", "e")
+    docs = spark.createDataFrame([row, (2, None, *row[2:])], "doc_id long, text string, _key string, _spans string, key string, spans string, row string")
+    masked = personal_data.mask_personal_data(docs)
+    want = (1, " ".join(f"é{i} <email>" for i in range(8000)), *row[2:])
+    assert masked.columns == docs.columns
+    assert sorted(map(tuple, masked.collect()), key=lambda r: r[0]) == [want, (2, None, *row[2:])]
+
+
 def test_short_names_far_from_the_value_are_masked(spark):
     # Letters, names and addresses are made up for this test.
     body = "the town is quiet today and nothing more is to be told of it " * 5
