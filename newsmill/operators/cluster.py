@@ -7,10 +7,11 @@ the exact means of each cluster's members.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.ml.clustering import BisectingKMeans, KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ from newsmill.functions.joins import lookup_join
 from newsmill.functions.ranking import top_rank
 
 KEYS = ("id", "copy")
+# A split ends when no member changes sides; this many passes are never reached in practice.
+SPLIT_PASSES = 1000
+# Squared distance per member that rounding alone can leave between equal members.
+EQUAL_COST = 1e-9
 
 
 def kmeans_assign(vectors: DataFrame, k: int, seed: int = 1, features: str = "text_vec") -> DataFrame:
@@ -27,10 +32,63 @@ def kmeans_assign(vectors: DataFrame, k: int, seed: int = 1, features: str = "te
     return model.transform(vectors).select(*KEYS, "fake", F.col("cluster").cast("int").alias("cluster"), features)
 
 
+class SplitTree:
+    """Clusters made by splitting the largest one in two, again and again.
+
+    Every split runs 2-means until no member changes sides. The number of the
+    split cluster stays with one side, the other side gets the next number, so
+    the first k - 1 splits give the same k clusters whatever is split later.
+    ``parents[i]`` is the cluster that number i was split off from. A cluster
+    whose members are all equal isn't split, so there may be fewer than ``k``.
+    """
+
+    def __init__(self, vectors: DataFrame, k: int, seed: int = 1, features: str = "text_vec"):
+        self.parents = [0]
+        self.features = features
+        table = vectors.select(*KEYS, "fake", features, F.lit(0).alias("cluster"))
+        sizes = {0: table.count()}
+        while len(self.parents) < k and any(size > 1 for size in sizes.values()):
+            largest = max(sizes, key=lambda cluster: (sizes[cluster], -cluster))
+            members = table.where(F.col("cluster") == largest)
+            model = _two_means(members, seed, features)
+            if model is None:
+                sizes[largest] = 0
+                continue
+            new = len(self.parents)
+            moved = (F.col("cluster") == largest) & (F.col("_side") == 1)
+            split = model.transform(table).withColumn("cluster", F.when(moved, F.lit(new)).otherwise(F.col("cluster")))
+            table = split.drop("_side")
+            self.parents.append(largest)
+            sizes[new] = table.where(F.col("cluster") == new).count()
+            sizes[largest] -= sizes[new]
+        self.table = table
+
+    def assigned(self, k: int) -> DataFrame:
+        """The articles in the clusters of the first k - 1 splits."""
+        numbers = []
+        for cluster in range(len(self.parents)):
+            while cluster >= k:
+                cluster = self.parents[cluster]
+            numbers.append(F.lit(cluster))
+        return self.table.select(*KEYS, "fake", F.get(F.array(*numbers), F.col("cluster")).alias("cluster"), self.features)
+
+
+def _two_means(members: DataFrame, seed: int, features: str) -> KMeansModel | None:
+    """Two centres with every member on the side whose mean is nearer; None when all members are equal."""
+    for attempt in itertools.count():
+        model = KMeans(
+            k=2, seed=seed + attempt, featuresCol=features, predictionCol="_side", maxIter=SPLIT_PASSES, tol=1e-9
+        ).fit(members)
+        if len(model.clusterCenters()) == 2 and min(model.summary.clusterSizes) > 0:
+            return model
+        # Unlucky first centres can leave one side empty although the members differ.
+        if model.summary.trainingCost <= EQUAL_COST * members.count():
+            return None
+
+
 def bisecting_assign(vectors: DataFrame, k: int, seed: int = 1, features: str = "text_vec") -> DataFrame:
-    """Cluster of each article under bisecting k-means with k leaves (fewer if none can split)."""
-    model = BisectingKMeans(k=k, seed=seed, featuresCol=features, predictionCol="cluster").fit(vectors)
-    return model.transform(vectors).select(*KEYS, "fake", F.col("cluster").cast("int").alias("cluster"), features)
+    """Cluster of each article after k - 1 splits (fewer if no cluster can be split)."""
+    return SplitTree(vectors, k, seed, features).assigned(k)
 
 
 def silhouette(assigned: DataFrame, features: str, cluster: str = "cluster") -> float | None:

@@ -155,11 +155,13 @@ def joined_vectors(df: DataFrame, counts: DataFrame, vocab: DataFrame, size: int
     return df.join(entries, list(keys), "left").withColumn(out, sparse_vector(size, filled["slot"], filled["value"])).drop("_entries")
 
 
-def vocabulary_vectors(df: DataFrame, col: str, vocab: DataFrame, size: int, out: str) -> DataFrame:
+def vocabulary_vectors(
+    df: DataFrame, col: str, vocab: DataFrame, size: int, out: str, keys: Sequence[str] = KEYS
+) -> DataFrame:
     """Sparse term-count vectors of ``col`` over all ``size`` terms of a vocabulary."""
     if size <= MAX_VOCAB:
         return count_vectors(df, col, vocab_list(vocab) or ["\u0000"], out)
-    return joined_vectors(df, term_counts(df, col), vocab, size, out)
+    return joined_vectors(df, term_counts(df, col, keys), vocab, size, out, keys)
 
 
 def subject_vectors(df: DataFrame, subjects: list[str], out: str = "subject_vec") -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from newsmill.functions.joins import lookup_join
 from newsmill.functions.keys import hash_bucket
 from newsmill.functions.ranking import global_rank
 from newsmill.operators import features as FT
@@ -45,6 +46,24 @@ def split_columns(id_col: str = "id"):
     ]
 
 
+def article_slices(tokens: DataFrame) -> DataFrame:
+    """Slices (id, copy, slice, value) that each test article belongs to.
+
+    'subject'; 'quarter', named by its first day; and 'text': 'seen' when a
+    training article has the same text, else 'new', or 'none' for an article
+    without text tokens.
+    """
+    rows = tokens.select(
+        "id", "copy", "subject", F.trunc("date_value", "quarter").cast("string").alias("quarter"),
+        (F.size("text_tokens") == 0).alias("empty"), F.sha2("text", 256).alias("digest"), *split_columns(),
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    seen = rows.where(F.col("part") == "train").select("digest", F.lit("seen").alias("met")).distinct()
+    test = lookup_join(rows.where(F.col("part") == "test"), seen, "digest", "left")
+    text = F.when(F.col("empty"), F.lit("none")).otherwise(F.coalesce("met", F.lit("new")))
+    values = {"subject": F.col("subject"), "quarter": F.col("quarter"), "text": text}
+    return test.select("id", "copy", F.inline(F.array(*[F.struct(F.lit(k).alias("slice"), v.alias("value")) for k, v in values.items()])))
+
+
 class ArticleVectors:
     """Vocabularies and the persisted per-article vector table of one token table."""
 

@@ -174,6 +174,32 @@ def distinctive_words(tokens: DataFrame, col: str = "text_tokens") -> DataFrame:
     return held.crossJoin(F.broadcast(classes)).select("word", "fake_articles", "true_articles", chi2.alias("chi2"), leaning.alias("leaning"))
 
 
+def word_drift(counts: DataFrame, known: DataFrame, by: Sequence[str]) -> DataFrame:
+    """How far the words of each group are from a known collection: tokens, unknown_share and divergence.
+
+    ``counts`` has the group, word and n; ``known`` has word and n.
+    ``unknown_share`` is the share of the group's tokens that the collection
+    lacks. ``divergence`` is the Jensen-Shannon divergence in bits, from 0 (same
+    shares) to 1 (no common word), null for an empty collection. A word that
+    only the collection has adds its whole share, so the sum needs no rows for
+    such words.
+    """
+    total = known.agg(F.sum("n").alias("_known_total"))
+    tokens = counts.groupBy(*by).agg(F.sum("n").alias("tokens"))
+    paired = lookup_join(counts, known.select("word", F.col("n").alias("_known")), "word", "left")
+    shares = lookup_join(paired, tokens, list(by)).crossJoin(F.broadcast(total)).select(
+        *by, "tokens", (F.col("n") / F.col("tokens")).alias("_p"),
+        F.when(F.col("_known_total") > 0, F.coalesce("_known", F.lit(0)) / F.col("_known_total")).alias("_q"),
+    )
+    p, q = F.col("_p"), F.col("_q")
+    common = p * F.log2(2 * p / (p + q)) + F.when(q > 0, q * F.log2(2 * q / (p + q))).otherwise(0.0)
+    divergence = (F.sum(common) + 1 - F.sum("_q")) / 2
+    bounded = F.when(divergence > 1, 1.0).when(divergence < 0, 0.0).otherwise(divergence)
+    return shares.groupBy(*by, "tokens").agg(
+        F.sum(F.when(q > 0, 0.0).otherwise(p)).alias("unknown_share"), bounded.alias("divergence")
+    )
+
+
 def article_keywords(tokens: DataFrame, k: int = 10, col: str = "text_tokens", keys: Sequence[str] = ("id", "copy")) -> DataFrame:
     """The k words that set each article apart: frequent in it and held by few other articles.
 

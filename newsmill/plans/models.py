@@ -18,15 +18,16 @@ from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
 from newsmill.functions.joins import lookup_join
-from newsmill.functions.ranking import top_rank
+from newsmill.functions.ranking import global_rank, top_rank
+from newsmill.functions.text import drop_words
 from newsmill.operators import backtest as B
 from newsmill.operators import classify as C
 from newsmill.operators import cluster as K
 from newsmill.operators import features as FT
 from newsmill.operators import metrics as M
 from newsmill.operators import topics as T
-from newsmill.operators.vectors import FOLDS, ArticleVectors
-from newsmill.operators.words import word_counts
+from newsmill.operators.vectors import FOLDS, ArticleVectors, article_slices
+from newsmill.operators.words import distinctive_words, word_counts
 from newsmill.plans import inputs
 from newsmill.plans.sql_common import KEYED, LABELLED, clean, with_clauses
 from newsmill.session import table_path
@@ -39,6 +40,8 @@ LDA_K = 30
 LDA_ITERATIONS = 100
 LDA_SWEEP_KS = range(2, 6)
 LDA_SWEEP_ITERATIONS = 10
+# How many of the most separating words are left out of the features.
+GIVEAWAYS = (0, 10, 100, 1000)
 # Independent fits of one job run as at most this many concurrent Spark jobs.
 FIT_PARALLELISM = 8
 
@@ -85,35 +88,31 @@ def _cluster_top_words(av: ArticleVectors, assigned: DataFrame) -> DataFrame:
     return ranked.select("cluster", F.col("rank").cast("int").alias("rank"), "word", "n")
 
 
-def _sweep(spark: SparkSession, tables_dir: str, fit, summary) -> list[tuple]:
+def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Silhouette and largest cluster of k-means for k = 2..10 on one prepared vector table."""
     av = _vectors(spark, tables_dir)
 
     def score(k):
-        assigned = fit(av.table, k).persist()
-        row = (k, K.silhouette(assigned, "text_vec"), *summary(assigned))
+        assigned = K.kmeans_assign(av.table, k, seed=1).persist()
+        largest = assigned.groupBy("cluster").count().agg(F.max("count")).first()[0]
+        row = (k, K.silhouette(assigned, "text_vec"), largest)
         assigned.unpersist()
         return row
 
     rows = _fit_concurrently(spark, {k: (lambda k=k: score(k)) for k in SWEEP_KS})
     av.release()
-    return [rows[k] for k in SWEEP_KS]
-
-
-def kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silhouette and largest cluster of k-means for k = 2..10 on one prepared vector table."""
-    def largest(a):
-        return (a.groupBy("cluster").count().agg(F.max("count")).first()[0],)
-
-    rows = _sweep(spark, tables_dir, lambda v, k: K.kmeans_assign(v, k, seed=1), largest)
-    return spark.createDataFrame(rows, "k int, silhouette double, largest_cluster bigint")
+    return spark.createDataFrame([rows[k] for k in SWEEP_KS], "k int, silhouette double, largest_cluster bigint")
 
 
 def bisecting_kmeans_sweep(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Silhouette and cluster count of bisecting k-means for k = 2..10."""
-    def clusters(a):
-        return (a.select("cluster").distinct().count(),)
-
-    rows = _sweep(spark, tables_dir, lambda v, k: K.bisecting_assign(v, k, seed=1), clusters)
+    """Silhouette and cluster count of bisecting k-means for k = 2..10, read off one tree of splits."""
+    av = _vectors(spark, tables_dir)
+    tree = K.SplitTree(av.table, max(SWEEP_KS), seed=1)
+    tree.table = tree.table.persist()
+    scores = _fit_concurrently(spark, {k: (lambda k=k: K.silhouette(tree.assigned(k), "text_vec")) for k in SWEEP_KS})
+    tree.table.unpersist()
+    av.release()
+    rows = [(k, scores[k], min(k, len(tree.parents))) for k in SWEEP_KS]
     return spark.createDataFrame(rows, "k int, silhouette double, clusters int")
 
 
@@ -222,6 +221,18 @@ def lda_doc_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return T.doc_topics(model, av.table)
 
 
+def topic_trends_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean share of every topic per month and class; writes the mixture per article and the leading terms."""
+    av = _vectors(spark, tables_dir)
+    model = T.fit_lda(av.table, LDA_K, LDA_ITERATIONS)
+    write_table(T.topic_terms(model, av.pruned_terms, 10), table_path(spark, "topic_trends_by_month", "topic_terms", tables_dir))
+    month = F.make_date(*[F.get(F.split("date", "-"), i).cast("int") for i in range(2)], F.lit(1)).alias("month")
+    dated = T.doc_topics(model, av.table).join(av.table.select("id", "copy", "fake", month), ["id", "copy"])
+    mixtures = write_and_read(dated, table_path(spark, "topic_trends_by_month", "doc_topics", tables_dir))
+    av.release()
+    return T.topic_shares(mixtures, LDA_K, ["month", "fake"])
+
+
 # Classifiers --------------------------------------------------------------------
 
 
@@ -346,21 +357,66 @@ def compare_feature_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _tagged_predictions(av: ArticleVectors) -> DataFrame:
+    """Test predictions of the four classifiers and the six feature sets in one table."""
+    columns = ("id", "copy", "label", "prediction", "score")
+    _, models = _model_predictions(av)
+    return models.select(F.col("model").alias("source"), *columns).unionByName(
+        _feature_set_predictions(av).select(F.col("feature_set").alias("source"), *columns)
+    )
+
+
 def model_metrics_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All held-out metrics of the four classifiers and six feature sets in grouped passes; writes curves."""
     av = _vectors(spark, tables_dir)
-    _, models = _model_predictions(av)
-    sets = _feature_set_predictions(av)
-    tagged = models.select(F.col("model").alias("source"), "label", "prediction", "score").unionByName(
-        sets.select(F.col("feature_set").alias("source"), "label", "prediction", "score")
-    )
-    tagged = write_and_read(tagged, table_path(spark, "model_metrics_report", "predictions", tables_dir))
+    tagged = write_and_read(_tagged_predictions(av), table_path(spark, "model_metrics_report", "predictions", tables_dir))
     points = M.threshold_points(tagged, "score", ["source"])
     write_table(M.roc_points(points, ["source"]), table_path(spark, "model_metrics_report", "roc_points", tables_dir))
     write_table(M.pr_points(points, ["source"]), table_path(spark, "model_metrics_report", "pr_points", tables_dir))
     return M.metrics_report(tagged, ["source"])
 
 
+def classifier_error_slices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Errors and AUC of every classifier by subject, by quarter and by whether the text was in the training articles."""
+    av = _vectors(spark, tables_dir)
+    preds = write_and_read(_tagged_predictions(av), table_path(spark, "classifier_error_slices", "predictions", tables_dir))
+    by = ["source", "slice", "value"]
+    sliced = preds.join(article_slices(inputs.tokens(spark, tables_dir)), ["id", "copy"]).persist(StorageLevel.MEMORY_AND_DISK)
+    label, prediction = F.col("label"), F.col("prediction")
+    counts = sliced.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("articles"),
+        F.count_if(label == 1).alias("fakes"),
+        F.count_if((label == 0) & (prediction == 1)).alias("false_positives"),
+        F.count_if((label == 1) & (prediction == 0)).alias("false_negatives"),
+    )
+    auc = M.areas(M.threshold_points(sliced, "score", by), by).select(*by, "auc")
+    return counts.join(auc, by)
+
+
+def classifier_without_giveaways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Metrics of the text classifier without the words that separate the classes most; writes those words and the predictions."""
+    av = _vectors(spark, tables_dir)
+    articles = av.table.select("id", "copy", "fake", "part", "text_tokens")
+    separating = distinctive_words(articles.where(F.col("part") == "train"))
+    ranked = global_rank(separating.select("word", "chi2"), [F.desc("chi2"), F.asc("word")])
+    ranked = write_and_read(ranked, table_path(spark, "classifier_without_giveaways", "ranked_words", tables_dir))
+    leading = [r["word"] for r in ranked.where(F.col("rank") <= max(GIVEAWAYS)).orderBy("rank").collect()]
+    words, slots = ranked.count(), av.text_vocab.count()
+
+    def predict(removed: int) -> DataFrame:
+        kept = articles.withColumn("text_tokens", drop_words(F.col("text_tokens"), leading[:removed]))
+        data = FT.vocabulary_vectors(kept, "text_tokens", av.text_vocab, slots, "features")
+        fitted = C.estimator("linear_svm").fit(data.where(F.col("part") == "train"))
+        return C.predictions(fitted, "linear_svm", data.where(F.col("part") == "test")).select(F.lit(removed).alias("removed"), "*")
+
+    parts = _fit_concurrently(spark, {n: (lambda n=n: predict(n)) for n in GIVEAWAYS if n < words})
+    empty = spark.createDataFrame([], "removed int, id bigint, copy int, label int, prediction int, score double")
+    path = table_path(spark, "classifier_without_giveaways", "predictions", tables_dir)
+    preds = write_and_read(reduce(DataFrame.unionByName, parts.values(), empty), path)
+    av.release()
+    return _test_metrics(preds, "removed").select("removed", "accuracy", "auc", "average_precision")
+
+
 def classifier_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accuracy and AUC per quarter of a logistic model trained on all earlier articles; writes the predictions."""
     history = B.History(inputs.tokens(spark, tables_dir))

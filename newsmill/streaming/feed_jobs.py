@@ -21,19 +21,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from newsmill.functions.dates import utc_day
 from newsmill.functions.ranking import top_rank
-from newsmill.operators.clean import recode_subject
-from newsmill.operators.words import add_tokens, word_counts
+from newsmill.operators.words import add_tokens, word_counts, word_drift
 from newsmill.plans import inputs
+from newsmill.plans.sql_common import CORE_STOPWORDS, LABELLED, clean, token_split, with_clauses
 from newsmill.session import new_run_id, table_path
 from newsmill.sources.feed import FEED_COLUMNS, VERSION_KEY, is_late, quarantine_reason, stream_feed
 from newsmill.sources.sinks import latest_version, publish_version, read_latest
 from newsmill.streaming.corrections import CORRECTIONS, corrections
+from newsmill.streaming.feed_classifier import FeedClassifier, train
 
 BatchStep = Callable[[DataFrame, int], None]
 
@@ -170,81 +170,59 @@ def feed_late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counts.groupBy(*keys).agg(F.sum("versions").alias("versions"), F.sum("late").alias("late"))
 
 
-# Classifier of feed versions ------------------------------------------------------
+def feed_drift_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each month's headlines have moved from those of the labelled articles.
 
+    Every batch writes its own counts, which a replay of the batch replaces; the result is made of their sums.
+    """
+    job = job_folder("feed_drift_by_month", tables_dir)
+    stopwords = inputs.core_stopwords(spark, tables_dir)
 
-def _feed_features(df: DataFrame, stopwords: DataFrame, date_from_published: bool) -> DataFrame:
-    toks = add_tokens(df, {"title_tokens": "title"}, stopwords, keys=VERSION_KEY)
-    subject = recode_subject("subject")
-    if date_from_published:
-        parts = [F.year(utc_day("published_at")), F.month(utc_day("published_at")), F.dayofmonth(utc_day("published_at"))]
-    else:
-        pieces = F.split("date", "-")
-        parts = [F.get(pieces, i).cast("int") for i in range(3)]
-    return toks.select(
-        "*",
-        F.when(subject.isNull(), F.array().cast("array<string>")).otherwise(F.array(subject)).alias("_subject_list"),
-        *[p.cast("double").alias(f"_{n}") for p, n in zip(parts, ("year", "month", "day"))],
+    def step(batch: DataFrame, batch_id: int) -> None:
+        clean_versions = _with_reason(batch).where(F.col("reason").isNull())
+        month = F.trunc(utc_day("published_at"), "month").alias("month")
+        toks = add_tokens(clean_versions, {"tokens": "title"}, stopwords, keys=VERSION_KEY).select(month, "tokens").persist()
+        _write_batch(toks.groupBy("month").agg(F.count(F.lit(1)).alias("versions")), spark, job, "versions", batch_id)
+        _write_batch(word_counts(toks, "tokens", ["month"]).select("month", "word", "n"), spark, job, "words", batch_id)
+        toks.unpersist()
+
+    run_feed_stream(spark, tables_dir, job, step)
+    versions = _read_batches(spark, job, "versions", "month date, versions bigint").groupBy("month").agg(F.sum("versions").alias("versions"))
+    words = _read_batches(spark, job, "words", "month date, word string, n bigint").groupBy("month", "word").agg(F.sum("n").alias("n"))
+    known = word_counts(inputs.tokens(spark, tables_dir, with_keys=False), "title_tokens")
+    return versions.join(word_drift(words, known, ["month"]), "month", "left").select(
+        "month", "versions", F.coalesce("tokens", F.lit(0)).cast("bigint").alias("tokens"), "unknown_share", "divergence"
     )
 
 
-def train_feed_classifier(spark: SparkSession, tables_dir: str, path: str) -> PipelineModel:
-    """Fit the logistic classifier on title tokens, subject and date of the training articles; save it."""
-    from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
-
-    from newsmill.operators import classify as C
-    from newsmill.operators import features as FT
-    from newsmill.operators.vectors import split_columns
-
-    clean_rows = inputs.cleaned(spark, tables_dir)
-    prepared = _feed_features(clean_rows, inputs.core_stopwords(spark, tables_dir), date_from_published=False)
-    prepared = prepared.select("*", *split_columns()).where(F.col("part") == "train").persist()
-    titles = FT.vocab_list(FT.vocabulary(FT.term_totals(prepared, "title_tokens"))) or ["\u0000"]
-    subjects = FT.vocab_list(FT.subject_index(prepared), "subject", "index") or ["\u0000"]
-    stages = [
-        CountVectorizerModel.from_vocabulary(titles, inputCol="title_tokens", outputCol="title_vec"),
-        CountVectorizerModel.from_vocabulary(subjects, inputCol="_subject_list", outputCol="subject_vec"),
-        VectorAssembler(inputCols=["_year", "_month", "_day"], outputCol="date_vec", handleInvalid="keep"),
-        VectorAssembler(inputCols=["title_vec", "subject_vec", "date_vec"], outputCol="features"),
-    ]
-    featurize = PipelineModel(stages)
-    lr = C.estimator("logistic").fit(featurize.transform(prepared))
-    model = PipelineModel(stages + [lr])
-    model.write().overwrite().save(path)
-    prepared.unpersist()
-    return model
-
-
-def _scores(model: PipelineModel, clean_versions: DataFrame, stopwords: DataFrame) -> DataFrame:
-    from pyspark.ml.functions import vector_to_array
-
-    scored = model.transform(_feed_features(clean_versions, stopwords, date_from_published=True))
-    score = vector_to_array("probability")[1]
-    return scored.select(
-        "feed_id", "received_at", "outlet", "published_at", score.alias("score"),
-        (score >= 0.5).cast("int").alias("prediction"),
-    )
+# Classifier of feed versions ------------------------------------------------------
 
 
 def _saved_classifier(spark: SparkSession, tables_dir: str, job: str) -> str:
     """Folder of the job's classifier, trained on the first run only, so that a restart goes on with the same scores."""
-    log = table_path(spark, job, "trained_models")
+    log = table_path(spark, job, "classifiers")
     if latest_version(spark, log) is None:
-        path = table_path(spark, job, f"model-{new_run_id()}")
-        train_feed_classifier(spark, tables_dir, path)
+        path = table_path(spark, job, f"classifier-{new_run_id()}")
+        train(inputs.cleaned(spark, tables_dir), inputs.core_stopwords(spark, tables_dir), path)
         publish_version(spark.createDataFrame([(path,)], "path string"), log)
     return read_latest(spark, log).first()["path"]
 
 
-def _classify(spark: SparkSession, tables_dir: str, job: str, extra: BatchStep | None = None) -> None:
-    model = PipelineModel.load(_saved_classifier(spark, tables_dir, job))
+def _classify(
+    spark: SparkSession, tables_dir: str, job: str, extra: Callable[[FeedClassifier, DataFrame, int], None] | None = None
+) -> None:
+    """Write the scores of all clean versions; ``extra`` also gets the scored versions of each batch."""
+    classifier = FeedClassifier(spark, _saved_classifier(spark, tables_dir, job))
     stopwords = inputs.core_stopwords(spark, tables_dir)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         clean_versions = _with_reason(batch).where(F.col("reason").isNull()).drop("reason")
-        _write_batch(_scores(model, clean_versions, stopwords), spark, job, "scores", batch_id)
+        scored = classifier.scored(clean_versions, stopwords).persist()
+        columns = ("feed_id", "received_at", "outlet", "published_at", "score", "prediction")
+        _write_batch(scored.select(*columns), spark, job, "scores", batch_id)
         if extra is not None:
-            extra(batch, batch_id)
+            extra(classifier, scored, batch_id)
+        scored.unpersist()
 
     run_feed_stream(spark, tables_dir, job, step)
 
@@ -264,11 +242,11 @@ def feed_fake_share_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame
     job = job_folder("feed_fake_share_by_outlet", tables_dir)
     keys = ("outlet", "month")
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(classifier: FeedClassifier, scored: DataFrame, batch_id: int) -> None:
         scores = _read_batches(spark, job, "scores", SCORE_DDL).withColumn(
             "month", F.trunc(utc_day("published_at"), "month")
         )
-        touched_ids = batch.select("feed_id").distinct()
+        touched_ids = scored.select("feed_id").distinct()
         touched = scores.join(touched_ids, "feed_id", "left_semi").select(*keys).distinct()
         latest = scores.groupBy("feed_id").agg(F.max_by(F.struct("outlet", "month", "score", "prediction"), "received_at").alias("v"))
         rows = latest.select("feed_id", "v.*").join(touched, list(keys), "left_semi")
@@ -285,6 +263,22 @@ def feed_fake_share_by_outlet(spark: SparkSession, tables_dir: str) -> DataFrame
     ).select("outlet", "month", "articles", "flagged", "share", "mean_score")
 
 
+def feed_flag_reasons(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each version flagged as fake, the features that raised its score, strongest first."""
+    job = job_folder("feed_flag_reasons", tables_dir)
+
+    def explain(classifier: FeedClassifier, scored: DataFrame, batch_id: int) -> None:
+        found = classifier.reasons(scored.where(F.col("prediction") == 1))
+        order = Window.partitionBy(*VERSION_KEY).orderBy(F.desc("contribution"), "block", "name")
+        ranked = found.select(*VERSION_KEY, F.row_number().over(order).alias("rank"), "block", "name", "contribution")
+        _write_batch(ranked, spark, job, "reasons", batch_id)
+
+    _classify(spark, tables_dir, job, extra=explain)
+    return _read_batches(
+        spark, job, "reasons", "feed_id bigint, received_at timestamp, rank int, block string, name string, contribution double"
+    )
+
+
 # Aggregate jobs ------------------------------------------------------------------
 
 
@@ -423,3 +417,38 @@ FEED_LATE_ARRIVALS_SQL = _VERSIONS + f"""
 SELECT outlet, CAST(date_trunc('month', published_at) AS DATE) AS month, count(*) AS versions, count(*) FILTER (WHERE {_LATE}) AS late
 FROM v WHERE published_at IS NOT NULL GROUP BY ALL
 """
+
+FEED_DRIFT_BY_MONTH_SQL = with_clauses(LABELLED, clean("labelled", keys=False)) + f""",
+v AS (
+  SELECT DISTINCT ON (feed_id, received_at) timezone('UTC', published_at) AS published_at, timezone('UTC', received_at) AS received_at,
+         title, text, subject
+  FROM article_feed
+),
+months AS (
+  SELECT CAST(date_trunc('month', published_at) AS DATE) AS month, title FROM v
+  WHERE title IS NOT NULL AND text IS NOT NULL AND NOT regexp_full_match(text, '[ \\t\\n\\r\\f\\x0B]*')
+    AND subject IS NOT NULL AND published_at IS NOT NULL AND NOT ({_LATE})
+),
+w AS (
+  SELECT month, word, count(*) AS n FROM (SELECT month, unnest({token_split('title')}) AS word FROM months)
+  WHERE length(word) > 0 AND word NOT IN {CORE_STOPWORDS} GROUP BY ALL
+),
+k AS (
+  SELECT word, count(*) AS n FROM (SELECT unnest({token_split('title')}) AS word FROM clean)
+  WHERE length(word) > 0 AND word NOT IN {CORE_STOPWORDS} GROUP BY ALL
+),
+shares AS (
+  SELECT m.month, coalesce(w.n, 0) / m.tokens AS p, coalesce(k.n, 0) / (SELECT sum(n) FROM k) AS q
+  FROM (SELECT month, sum(n) AS tokens FROM w GROUP BY month) m
+  CROSS JOIN (SELECT word FROM w UNION SELECT word FROM k) a
+  LEFT JOIN w ON w.month = m.month AND w.word = a.word LEFT JOIN k ON k.word = a.word
+),
+drift AS (
+  SELECT month, sum(p) FILTER (WHERE q = 0) AS unknown_share,
+         sum(CASE WHEN p > 0 THEN p * log2(2 * p / (p + q)) ELSE 0 END + CASE WHEN q > 0 THEN q * log2(2 * q / (p + q)) ELSE 0 END) / 2 AS divergence
+  FROM shares GROUP BY month
+)
+SELECT month, versions, coalesce(tokens, 0) AS tokens, CASE WHEN tokens > 0 THEN coalesce(unknown_share, 0) END AS unknown_share, divergence
+FROM (SELECT month, count(*) AS versions FROM months GROUP BY month)
+LEFT JOIN (SELECT month, CAST(sum(n) AS BIGINT) AS tokens FROM w GROUP BY month) USING (month) LEFT JOIN drift USING (month)
+"""
