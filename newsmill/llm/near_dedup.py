@@ -10,7 +10,8 @@ one to the other, each at most ``max_distance`` bits from the next.
    fingerprints into shards of similar size. The sample affects only how even
    the shards are. A fingerprint visits every shard that can hold a partner.
 3. Each shard is searched exactly and returns one link per linked fingerprint,
-   never all pairs of a group.
+   never all pairs of a group. A shard that no tree could cut small enough is
+   searched as pairs of blocks, so that no task holds all of it.
 4. Linked fingerprints are joined into components with Spark joins.
 
 Work beyond the fingerprints grows with about the 1.4th power of the number of
@@ -37,6 +38,8 @@ HASH_SEED = 42
 SHARD_SIZE, SHARD_SAMPLE, MAX_SAMPLE = 4096, 64, 1 << 18
 # Shingles whose bits are unpacked at once, so that memory does not follow the length of a text.
 VOTE_BLOCK = 1 << 16
+# A shard with more rows is searched in pairs of blocks of about this size, each pair in a task of its own.
+BLOCK_ROWS = 8 * SHARD_SIZE
 
 
 def fingerprint(text: str | None, shingle_words: int) -> int:
@@ -72,6 +75,29 @@ def simhash(text: Column, shingle_words: int) -> Column:
     return of(text)
 
 
+def in_blocks(routed: DataFrame) -> DataFrame:
+    """Add ``visitors`` and ``residents``, the pair of blocks in which a row is searched, to the rows of every shard.
+
+    Small shards are one block. In a larger one every row visits each block of
+    residents, and every resident is met by each block of visitors.
+    """
+    def blocks(rows: Column) -> Column:
+        return F.ceil(rows / F.lit(BLOCK_ROWS)).cast("int")
+
+    sizes = routed.groupBy("shard").agg(F.count(F.lit(1)).alias("rows"), F.greatest(F.count_if("home"), F.lit(1)).alias("homes"))
+    large = sizes.where(F.col("rows") > BLOCK_ROWS).select("shard", blocks(F.col("rows")).alias("v"), blocks(F.col("homes")).alias("r"))
+
+    def place(visitors: Column, residents: Column, home: Column) -> Column:
+        return F.struct(visitors.cast("int").alias("visitors"), residents.cast("int").alias("residents"), home.alias("home"))
+
+    own_v, own_r = F.pmod(F.xxhash64("bits"), F.col("v")), F.pmod(F.xxhash64("bits", F.lit("home")), F.col("r"))
+    visit = F.transform(F.sequence(F.lit(0), F.col("r") - 1), lambda r: place(own_v, r, F.lit(False)))
+    live = F.transform(F.sequence(F.lit(0), F.col("v") - 1), lambda v: place(v, own_r, F.lit(True)))
+    places = F.when(F.col("v").isNull(), F.array(place(F.lit(0), F.lit(0), F.col("home")))).when(F.col("home"), F.concat(visit, live)).otherwise(visit)
+    # At most one row per shard, and the number of shards follows the bounded sample.
+    return routed.join(F.broadcast(large), "shard", "left").select("shard", "bits", F.inline(places))
+
+
 def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect all distinct fingerprints (column ``bits``) within ``max_distance`` bits of each other."""
     count = fingerprints.count()
@@ -98,7 +124,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_distance: int) -> DataFrame
         return pd.DataFrame({"a": bits[linked], "b": bits[group[linked]]})
 
     routed = fingerprints.select("bits").mapInPandas(visits, "shard int, bits bigint, home boolean")
-    return routed.groupBy("shard").applyInPandas(links, "a bigint, b bigint")
+    return in_blocks(routed).groupBy("shard", "visitors", "residents").applyInPandas(links, "a bigint, b bigint")
 
 
 def near_duplicate_groups(

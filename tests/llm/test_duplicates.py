@@ -78,6 +78,21 @@ def test_dense_shard_without_a_ball_keeps_every_link(monkeypatch):
     assert len(points) > 1000 and group.tolist() == plain_groups([int(p) for p in points], 4)
 
 
+def test_shards_too_large_for_one_task_keep_every_link(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_ROWS", 50)
+    rng = np.random.default_rng(2)
+    p, points = 0, []
+    for _ in range(400):  # a chain, all of it in one shard
+        for bit in rng.choice(63, 3, replace=False):
+            p ^= 1 << int(bit)
+        points.append(p)
+    points = sorted(set(points))
+    frame = spark.createDataFrame([(p,) for p in points], "bits bigint")
+    links = near_dedup.linked_fingerprints(frame, 4)
+    root = {r.node: r.root for r in connected_components(links, "a", "b").collect()}
+    assert [root.get(p, p) for p in points] == [points[g] for g in plain_groups(points, 4)]
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (None, 3), (-5, 120)]
     found = {r.node: r.root for r in connected_components(spark.createDataFrame(links, "x long, y long"), "x", "y").collect()}
