@@ -37,6 +37,8 @@ SHORTEST = 4
 BATCH_WORDS = 300_000
 # Bits of the table for each repeated hash, and the largest table, as powers of two.
 BITS_EACH, MOST_BITS = 4, 28
+# The table is put together in pieces of so many 64-bit cells, as a power of two.
+PIECE_BITS = 16
 BASE = 0x9E3779B97F4A7C15
 
 
@@ -123,14 +125,25 @@ def _batches(texts: pd.Series, window: int, hashes: WordHashes) -> Iterator[tupl
 
 
 def _repeated_table(parts: DataFrame) -> np.ndarray:
-    """Bit table of all hashes (column ``h``) whose counts ``n`` add up to two or more."""
+    """Bit table of all hashes (column ``h``) whose counts ``n`` add up to two or more.
+
+    Cells collected as rows would take many times the memory of the table, so tasks pack them first.
+    """
+
+    def pack(key: tuple[int], cells: pd.DataFrame) -> pd.DataFrame:
+        piece = np.zeros(1 << PIECE_BITS, np.int64)
+        piece[cells["cell"].to_numpy() & (len(piece) - 1)] = cells["bits"]
+        return pd.DataFrame({"piece": key, "cells": [piece.tobytes()]})
+
     repeated = checkpointed(parts.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select("h"))
     bits = min(MOST_BITS, max(10, repeated.count().bit_length() + BITS_EACH))
     at = F.col("h").bitwiseAND(F.lit((1 << bits) - 1))
     bit = F.expr("shiftleft(1L, cast(at & 63 as int))")
-    cells = repeated.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("cell")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    cells = repeated.select(at.alias("at")).groupBy(F.shiftright("at", 6).alias("cell")).agg(F.bit_or(bit).alias("bits"))
     table = np.zeros(1 << (bits - 6), np.uint64)
-    table[cells["cell"].to_numpy(np.int64)] = cells["bits"].to_numpy(np.int64).view(np.uint64)
+    for number, raw in cells.groupBy(F.shiftright("cell", PIECE_BITS).alias("piece")).applyInPandas(pack, "piece bigint, cells binary").collect():
+        part = table[number << PIECE_BITS : (number + 1) << PIECE_BITS]
+        part[:] = np.frombuffer(raw, np.uint64)[: len(part)]
     return table
 
 
@@ -216,7 +229,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20, id_col: str = "d
     context = docs.sparkSession.sparkContext
     tables: list[tuple[int, np.ndarray]] = []
     for length in level_lengths(window):
-        tables.append((length, _repeated_table(_parts_at(named, window, length, context.broadcast(list(tables))))))
+        shorter = context.broadcast(list(tables))
+        tables.append((length, _repeated_table(_parts_at(named, window, length, shorter))))
+        shorter.destroy()
     shared = context.broadcast(tables)
     firsts = _first_places(_window_places(named, window, shared), named)
     joined = named.join(firsts, "doc_id", "left").select("doc_id", _kept(F.col("text"), F.col("firsts"), window, shared).alias("k"))

@@ -1,10 +1,12 @@
 """Near duplicates and repeated passages against plain brute force."""
 
 import itertools
+import tracemalloc
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from newsmill.llm import near_dedup, substrings, vantage
 from newsmill.llm.components import connected_components
@@ -125,3 +127,15 @@ def test_rows_without_an_id_stay_whole(spark):
     got = substrings.remove_repeated_passages(odd_documents(spark)).where("doc_id is null or doc_id > 8").collect()
     assert sorted((r.n_words, r.n_removed) for r in got) == [(1, 0), (1, 0), (4, 0)]
     assert substrings.remove_repeated_passages(odd_documents(spark).limit(0)).count() == 0
+
+
+def test_table_of_repeated_hashes_takes_little_more_memory_than_its_bits(spark):
+    hashes = spark.range(800_000).select(F.xxhash64("id").alias("h"), (1 + F.col("id") % 2).alias("n"))
+    tracemalloc.start()
+    table = substrings._repeated_table(hashes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    repeated = np.array([row.h for row in hashes.where("n > 1").collect()], np.int64).view(np.uint64)
+    want = np.unique(repeated & np.uint64(len(table) * 64 - 1))
+    assert (np.flatnonzero(np.unpackbits(table.view(np.uint8), bitorder="little")) == want).all()
+    assert peak < 10 * table.nbytes
