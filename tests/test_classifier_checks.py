@@ -7,7 +7,7 @@ from collections import defaultdict
 
 from pyspark.sql import functions as F
 
-from newsmill.operators.vectors import split_columns
+from newsmill.operators.vectors import ArticleVectors, split_columns
 from newsmill.plans import inputs
 from newsmill.plans import models as P
 from newsmill.session import table_path
@@ -60,3 +60,22 @@ def test_giveaways_come_from_training_articles_alone(spark, sf001):
     for removed, row in rows.items():
         own = [p for p in preds if p["removed"] == removed]
         assert _same(row["auc"], _auc(own)) and _same(row["accuracy"], sum(p["label"] == p["prediction"] for p in own) / len(own))
+
+
+def test_passes_of_a_linear_fit_take_few_tasks(spark):
+    words = F.array(F.concat(F.lit("w"), (F.col("id") % 17).cast("string")), F.concat(F.lit("w"), (F.col("id") % 5).cast("string")))
+    articles = spark.range(2000).select(
+        "id", F.lit(0).alias("copy"), (F.col("id") % 2).cast("int").alias("fake"), F.lit("news").alias("subject"),
+        F.lit("2017-03-01").alias("date"), words.alias("title_tokens"), words.alias("text_tokens"),
+    )
+    av = ArticleVectors(articles)
+    assert av.table.rdd.getNumPartitions() > 1
+    context = spark.sparkContext
+    context.setJobGroup("few-tasks", "linear fit")
+    P._fit_models(av, "title", ("linear_svm",))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("few-tasks") for i in tracker.getJobInfo(job).stageIds]
+    passes = [stage.numTasks for stage in stages if stage and stage.name.startswith("treeAggregate at RDDLossFunction")]
+    assert passes and set(passes) == {1}
+    av.release()
