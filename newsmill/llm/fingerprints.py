@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from newsmill.llm.words import WordHashes, scramble
+from newsmill.llm.words import scramble, word_hashes
 
 BITS = 128
 DIGITS = BITS // 4
@@ -27,12 +27,12 @@ VOTE_BLOCK = 1 << 14
 SEEDS = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 
 
-def fingerprint(text: str | None, hashes: WordHashes) -> str:
+def fingerprint(text: str | None) -> str:
     """Fingerprint of a text as hex digits; all zero without words."""
     words = text.encode("utf-8", "replace").lower().split() if text else []
     if not words:
         return "0" * DIGITS
-    single = hashes.of(words)
+    single = word_hashes(words)
     before = np.concatenate([np.zeros(1, np.uint64), single[:-1]])
     terms, counts = np.unique(scramble(single + scramble(before)), return_counts=True)
     weights = (1 + np.log(counts)).astype(np.float32)
@@ -50,8 +50,7 @@ def document_fingerprint(text: Column) -> Column:
 
     @F.pandas_udf("string")
     def of(texts: pd.Series) -> pd.Series:
-        hashes = WordHashes()
-        return pd.Series([fingerprint(text, hashes) for text in texts], dtype=object)
+        return pd.Series([fingerprint(text) for text in texts], dtype=object)
 
     return of(text)
 

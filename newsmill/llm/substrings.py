@@ -30,7 +30,7 @@ from pyspark.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from newsmill.llm.words import WordHashes, checkpointed, read_table, scramble, words_of
+from newsmill.llm.words import checkpointed, read_table, scramble, word_hashes, words_of
 
 SHORTEST = 4
 # Words that are worked on together in a task, which bounds its memory; a longer document is a batch of its own.
@@ -76,11 +76,11 @@ def _sliding(values: np.ndarray, width: int, choose: np.ufunc) -> np.ndarray:
 class Batch:
     """Texts whose words lie one after the other."""
 
-    def __init__(self, texts: list[list[bytes]], hashes: WordHashes, window: int):
+    def __init__(self, texts: list[list[bytes]], window: int):
         self.window = window
         self.sizes = np.fromiter(map(len, texts), np.int64, len(texts))
         self.ends = np.cumsum(self.sizes)
-        self.words = hashes.of(list(chain.from_iterable(texts)))
+        self.words = word_hashes(list(chain.from_iterable(texts)))
         starts = max(0, len(self.words) - window + 1)
         document = np.repeat(np.arange(len(texts)), self.sizes)
         self.inside = document[:starts] == document[window - 1 :] if starts else np.zeros(0, bool)
@@ -113,14 +113,14 @@ def _listed(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table[(at >> np.uint64(6)).astype(np.int64)] >> (at & np.uint64(63))) & np.uint64(1) == 1
 
 
-def _batches(texts: pd.Series, window: int, hashes: WordHashes) -> Iterator[tuple[slice, list[list[bytes]], Batch]]:
+def _batches(texts: pd.Series, window: int) -> Iterator[tuple[slice, list[list[bytes]], Batch]]:
     """Cut a column of texts into batches of about ``BATCH_WORDS`` words."""
     start, words, total = 0, [], 0
     for at, text in enumerate(texts, 1):
         words.append(words_of(text))
         total += len(words[-1])
         if total >= BATCH_WORDS or at == len(texts):
-            yield slice(start, at), words, Batch(words, hashes, window)
+            yield slice(start, at), words, Batch(words, window)
             start, words, total = at, [], 0
 
 
@@ -149,9 +149,8 @@ def _repeated_table(parts: DataFrame) -> np.ndarray:
 
 def _parts_at(texts: DataFrame, window: int, length: int, tables: Broadcast) -> DataFrame:
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
-            for _, _, batch in _batches(rows["text"], window, hashes):
+            for _, _, batch in _batches(rows["text"], window):
                 windows = batch.candidates(tables.value)
                 if windows.any():
                     h, n = np.unique(batch.chosen_parts(length, windows), return_counts=True)
@@ -162,9 +161,8 @@ def _parts_at(texts: DataFrame, window: int, length: int, tables: Broadcast) ->
 
 def _window_places(texts: DataFrame, window: int, tables: Broadcast) -> DataFrame:
     def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for rows in batches:
-            for part, _, batch in _batches(rows["text"], window, hashes):
+            for part, _, batch in _batches(rows["text"], window):
                 at = np.flatnonzero(batch.candidates(tables.value))
                 if len(at):
                     h = _window_hashes(batch.words, window)[at]
@@ -196,8 +194,8 @@ def _kept(text: Column, firsts: Column, window: int, tables: Broadcast) -> Colum
 
     @F.pandas_udf("n_words bigint, n_removed bigint, kept string")
     def keep(texts: pd.Series, starts: pd.Series) -> pd.DataFrame:
-        hashes, out = WordHashes(), []
-        for part, words, batch in _batches(texts, window, hashes):
+        out = []
+        for part, words, batch in _batches(texts, window):
             repeats = batch.candidates(tables.value).copy()
             for begin, first in zip(batch.ends - batch.sizes, starts.iloc[part]):
                 if first is not None and len(first):

@@ -36,22 +36,9 @@ def terms_of(text: bytes | None) -> Iterator[list[bytes]]:
         at = end
 
 
-class WordHashes:
-    """XXH64 of words, remembered for up to ``KEPT`` of them."""
-
-    KEPT = 150_000
-
-    def __init__(self) -> None:
-        self.known: dict[bytes, int] = {}
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        known = self.known
-        if len(known) > self.KEPT:
-            known.clear()
-        for word in words:
-            if word not in known:
-                known[word] = xxhash.xxh64_intdigest(word)
-        return np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+def word_hashes(words: list[bytes]) -> np.ndarray:
+    """XXH64 of every word. Hashing a word takes less time than looking it up among those hashed before."""
+    return np.frombuffer(b"".join(map(xxhash.xxh64_digest, words)), ">u8").astype(np.uint64)
 
 
 def scramble(x: np.ndarray) -> np.ndarray:

@@ -9,6 +9,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from newsmill.llm import near_dedup, substrings, vantage
+from newsmill.llm.words import word_hashes
 from newsmill.llm.components import connected_components
 from tests.llm.odd_rows import ROWS, odd_documents
 
@@ -139,3 +140,9 @@ def test_table_of_repeated_hashes_takes_little_more_memory_than_its_bits(spark):
     want = np.unique(repeated & np.uint64(len(table) * 64 - 1))
     assert (np.flatnonzero(np.unpackbits(table.view(np.uint8), bitorder="little")) == want).all()
     assert peak < 10 * table.nbytes
+
+
+def test_word_hashes():
+    words = ["a", "é", "x" * 3000, "a"]
+    assert word_hashes([w.encode() for w in words]).tolist() == [xxhash.xxh64_intdigest(w) for w in words]
+    assert word_hashes([]).tolist() == []
