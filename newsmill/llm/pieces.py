@@ -22,7 +22,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
+from pyspark.broadcast import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -218,53 +220,76 @@ def _model_bytes(model_path: str | None) -> bytes:
         return file.read()
 
 
+Batches = Iterator[pa.RecordBatch]
+
+
+def _shared_pieces(spark: SparkSession, model_path: str | None) -> Broadcast:
+    return spark.sparkContext.broadcast(tuple(load_pieces(_model_bytes(model_path))))
+
+
+def _encode_batches(batches: Batches, table: PieceTable) -> Batches:
+    """Batches ``doc_id, pieces`` of batches ``doc_id, text``."""
+    encoder = Encoder(table)
+    for batch in batches:
+        texts = batch.column("text")
+        sizes = pc.fill_null(pc.utf8_length(texts), 0).to_numpy(zero_copy_only=False)
+        at = 0
+        while at < len(texts):
+            end, room = at + 1, BATCH_CHARS - sizes[at]
+            while end < len(texts) and (room := room - sizes[end]) >= 0:
+                end += 1
+            some = texts.slice(at, end - at)
+            flat, counts = encoder.encode([t or "" for t in some.to_pylist()])
+            offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=some.is_null())
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, end - at), lists], ["doc_id", "pieces"])
+            at = end
+
+
+def _decode_batches(batches: Batches, table: PieceTable) -> Batches:
+    """Add ``text`` to batches ``doc_id, pieces``."""
+    for batch in batches:
+        lists = batch.column("pieces")
+        texts = [None if not row.is_valid else decode(row.values.to_pylist(), table) for row in lists]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
+
+
+def _id_type(rows: DataFrame) -> str:
+    return rows.schema["doc_id"].dataType.simpleString()
+
+
 def encode_texts(docs: DataFrame, model_path: str | None = None, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: ``doc_id`` and ``pieces`` (null for a null text, empty for an empty one).
 
     ``model_path`` is read by the driver and defaults to a model in the folder
     named by TOKENIZER_DIR. Repeated rows are each encoded; other columns are ignored.
     """
-    table = docs.sparkSession.sparkContext.broadcast(tuple(load_pieces(_model_bytes(model_path))))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(PieceTable(*table.value))
-        for batch in batches:
-            texts = batch.column("text").to_pylist()
-            at = 0
-            while at < len(texts):
-                end, room = at + 1, BATCH_CHARS - len(texts[at] or "")
-                while end < len(texts) and (room := room - len(texts[end] or "")) >= 0:
-                    end += 1
-                flat, counts = encoder.encode([t or "" for t in texts[at:end]])
-                offsets = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
-                empty = pa.array([t is None for t in texts[at:end]])
-                lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat), mask=empty)
-                yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(at, end - at), lists], ["doc_id", "pieces"])
-                at = end
-
+    table = _shared_pieces(docs.sparkSession, model_path)
     rows = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"doc_id {kind}, pieces array<int>")
+    return rows.mapInArrow(lambda batches: _encode_batches(batches, PieceTable(*table.value)), f"doc_id {_id_type(rows)}, pieces array<int>")
 
 
 def decode_texts(encoded: DataFrame, model_path: str | None = None) -> DataFrame:
     """Add ``text``, the decoded ``pieces`` (null for null), to the rows of :func:`encode_texts`."""
-    table = encoded.sparkSession.sparkContext.broadcast(tuple(load_pieces(_model_bytes(model_path))))
+    table = _shared_pieces(encoded.sparkSession, model_path)
+    rows = encoded.select("doc_id", "pieces")
+    schema = f"doc_id {_id_type(rows)}, pieces array<int>, text string"
+    return rows.mapInArrow(lambda batches: _decode_batches(batches, PieceTable(*table.value)), schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = PieceTable(*table.value)
-        for batch in batches:
-            lists = batch.column("pieces")
-            texts = [None if not row.is_valid else decode(row.values.to_pylist(), pieces) for row in lists]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), lists, pa.array(texts, pa.string())], ["doc_id", "pieces", "text"])
 
-    kind = encoded.schema["doc_id"].dataType.simpleString()
-    return encoded.select("doc_id", "pieces").mapInArrow(run, f"doc_id {kind}, pieces array<int>, text string")
+def encoded_documents(docs: DataFrame) -> DataFrame:
+    """Pieces of every text with their number and the SHA-256 of the text that they decode to.
+
+    A task encodes and decodes in the same worker, since a second one would hold the pieces and a batch again.
+    """
+    table = _shared_pieces(docs.sparkSession, None)
 
+    def run(batches: Batches) -> Batches:
+        pieces = PieceTable(*table.value)
+        return _decode_batches(_encode_batches(batches, pieces), pieces)
 
-def encoded_documents(docs: DataFrame) -> DataFrame:
-    """Pieces of every text with their number and the SHA-256 of the text that they decode to."""
-    decoded = decode_texts(encode_texts(docs))
+    rows = docs.select("doc_id", "text")
+    decoded = rows.mapInArrow(run, f"doc_id {_id_type(rows)}, pieces array<int>, text string")
     size = F.coalesce(F.size("pieces"), F.lit(0)).cast("bigint")
     return decoded.select("doc_id", "pieces", F.greatest(size, F.lit(0)).alias("n_pieces"), F.sha2("text", 256).alias("decoded_sha256"))
 

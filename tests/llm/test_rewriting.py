@@ -1,5 +1,6 @@
 """Masking personal data, mixing sources and encoding pieces."""
 
+import hashlib
 import os
 import re
 
@@ -133,3 +134,11 @@ def test_pieces_have_the_highest_score(model):
         ids, counts = pieces.Encoder(table).encode([word])
         assert counts.tolist() == [len(ids)] and pieces.decode(ids.tolist(), table) == word
         assert sum(score[table.raw[i].decode()] for i in ids.tolist()) == best[-1]
+
+
+def test_documents_are_encoded_and_decoded_by_one_worker(spark, model, capsys):
+    done = pieces.encoded_documents(odd_documents(spark))
+    done.explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
+    expected = {str(i): None if text is None else hashlib.sha256(text.encode()).hexdigest() for i, text, *_ in ROWS}
+    assert {str(r.doc_id): r.decoded_sha256 for r in done.collect()} == expected
