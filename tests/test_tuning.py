@@ -89,3 +89,15 @@ def test_vectors_survive_the_way_through_entries(rows):
     v = vector_entries(F.col("features"))
     again = rows.select("features", sparse_vector(v["size"], v["indices"], v["values"]).alias("again"))
     assert all(r.features == r.again for r in again.collect())
+
+
+def test_transposed_blocks_equal_dense_products():
+    rng = np.random.default_rng(5)
+    dense = rng.random((100, SLOTS)) * (rng.random((100, SLOTS)) < np.linspace(0, 1, SLOTS))
+    dense[7] = 0
+    row, slot = np.nonzero(dense)
+    start = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=100))])
+    block = packed_rows.Block(np.zeros(100, int), np.zeros(100, int), start, slot, dense[row, slot])
+    factors, out = rng.random((100, 3)), np.ones((SLOTS, 3))
+    block.add_transposed(factors, out)
+    assert np.allclose(out, 1 + dense.T @ factors, rtol=1e-12)
