@@ -120,6 +120,13 @@ def test_topic_trends_are_means_of_the_mixtures(spark, sf001):
         assert r["articles"] == len(held) and math.isclose(r["share"], _mean(held)[r["topic"]], abs_tol=1e-9)
 
 
+def test_sweep_keeps_no_copies_of_the_vectors(spark, sf001, monkeypatch):
+    kept = []
+    monkeypatch.setattr(K, "silhouette", lambda assigned, features: kept.append(assigned.storageLevel.useMemory) or 0.5)
+    assert [r["k"] for r in P.kmeans_sweep(spark, sf001).collect()] == list(range(2, 11))
+    assert kept == [False] * 9
+
+
 def test_topic_mixtures_sum_to_one(spark, sf01):
     rows = P.lda_doc_topics(spark, sf01).collect()
     assert rows

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
+from newsmill.functions.text import split_words
 from newsmill.plans import prepare as P
 from tests.oracle import assert_same
 
@@ -34,3 +37,12 @@ def test_clean_plus_quarantine_is_input(spark, sf01):
     assert kept.count() + rejected.count() == keyed.count()
     assert kept.join(rejected, ["id", "copy"]).count() == 0
     assert keyed.groupBy("id", "copy").count().where("count > 1").count() == 0
+
+
+def test_words_are_the_runs_between_other_characters(spark):
+    # Made-up texts for the test.
+    texts = ["", "  ", "A1b2 c_d", "\u00c9t\u00e9 na\u00efve--x", "12 34", "Don't\nstop\tU.S. 9/11 _", "\u212a \u0130x", None]
+    found = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string").select("i", split_words("t").alias("w")).collect()
+    for r in found:
+        lowered = re.sub("[0-9]+", "", texts[r["i"]] or "").lower()
+        assert r["w"] == [w for w in re.split("[^a-z0-9_]+", lowered) if w]
