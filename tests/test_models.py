@@ -10,6 +10,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from newsmill.operators import cluster as K
+from newsmill.operators import topics as T
 from newsmill.plans import features as FP
 from newsmill.plans import inputs
 from newsmill.plans import models as P
@@ -120,6 +121,20 @@ def test_topic_trends_are_means_of_the_mixtures(spark, sf001):
         assert r["articles"] == len(held) and math.isclose(r["share"], _mean(held)[r["topic"]], abs_tol=1e-9)
 
 
+def test_bound_is_read_off_the_mixtures(spark, monkeypatch):
+    # Made-up term counts for the test, with an article without terms.
+    rng = np.random.default_rng(6)
+    counts = rng.poisson(0.7, (80, 12)) * 1.0
+    counts[5] = 0
+    rows = spark.createDataFrame([(i, 1, Vectors.dense(c)) for i, c in enumerate(counts)], ["id", "copy", "pruned_vec"])
+    model = T.fit_lda(rows, 3, 20)
+    expected = model.logLikelihood(rows)
+    monkeypatch.setattr(type(model), "logLikelihood", None)
+    bound, perplexity = T.fit_stats(model, rows, T.doc_topics(model, rows))
+    assert math.isclose(bound, expected, rel_tol=1e-4)
+    assert math.isclose(perplexity, -bound / counts.sum(), rel_tol=1e-9)
+
+
 def test_sweep_keeps_no_copies_of_the_vectors(spark, sf001, monkeypatch):
     kept = []
     monkeypatch.setattr(K, "silhouette", lambda assigned, features: kept.append(assigned.storageLevel.useMemory) or 0.5)
