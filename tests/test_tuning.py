@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
 from newsmill.operators import classify, linear_grid, packed_rows
 from newsmill.operators import metrics as M
 from newsmill.operators.packed_rows import pack_rows, sparse_vector, vector_entries
+from newsmill.plans import models
 
 SLOTS = 30
 
@@ -85,6 +87,28 @@ def test_support_vectors_reach_no_higher_loss_than_single_fits(rows, intercept,
     assert loss(found.weights, found.intercept) <= loss(single.coefficients.toArray(), single.intercept) + 0.01
 
 
+def test_models_of_some_slots_equal_models_without_the_others(rows):
+    data = rows.withColumn("part", F.when(F.col("fold") == 2, "test").otherwise("train"))
+    sets = {"all": ((0, SLOTS),), "ends": ((0, 3), (20, SLOTS))}
+    found = {(r["of"], r["id"]): r for r in classify.slot_set_margins(data, SLOTS, sets, "of").collect()}
+    test = [r["id"] for r in data.where("part = 'test'").collect()]
+    assert sorted(found) == sorted((name, i) for name in sets for i in test)
+    assert all(r["prediction"] == (r["score"] > 0) for r in found.values())
+    sliced = VectorSlicer(inputCol="features", outputCol="some", indices=[*range(3), *range(20, SLOTS)]).transform(data)
+    sliced = sliced.drop("features").withColumnRenamed("some", "features")
+    for r in classify.slot_set_margins(sliced, SLOTS - 17, {"ends": ((0, SLOTS - 17),)}, "of").collect():
+        assert r["score"] == pytest.approx(found["ends", r["id"]]["score"], abs=1e-6)
+
+
+def test_compared_feature_sets_share_their_passes(spark, sf001, monkeypatch):
+    fits = []
+    fit_together = classify.fit_together
+    monkeypatch.setattr(classify, "fit_together", lambda packed, size, some: fits.append(len(some)) or fit_together(packed, size, some))
+    found = {r["feature_set"] for r in models.compare_feature_sets(spark, sf001).collect()}
+    assert found == {"title_subject_date", "title", "text", "subject", "date", "full"}
+    assert sorted(fits) == [2, 4]
+
+
 def test_vectors_survive_the_way_through_entries(rows):
     v = vector_entries(F.col("features"))
     again = rows.select("features", sparse_vector(v["size"], v["indices"], v["values"]).alias("again"))
@@ -98,6 +122,8 @@ def test_transposed_blocks_equal_dense_products():
     row, slot = np.nonzero(dense)
     start = np.concatenate([[0], np.cumsum(np.bincount(row, minlength=100))])
     block = packed_rows.Block(np.zeros(100, int), np.zeros(100, int), start, slot, dense[row, slot])
-    factors, out = rng.random((100, 3)), np.ones((SLOTS, 3))
-    block.add_transposed(factors, out)
-    assert np.allclose(out, 1 + dense.T @ factors, rtol=1e-12)
+    for columns in (3, 40):
+        factors, out = rng.random((100, columns)), np.ones((SLOTS, columns))
+        block.add_transposed(factors, out)
+        assert np.allclose(out, 1 + dense.T @ factors, rtol=1e-12)
+        assert np.allclose(block.times(out), dense @ out, rtol=1e-12)
